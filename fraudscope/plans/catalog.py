@@ -10,8 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fraudscope.operators import features, flatten
-from fraudscope.sources import tables
+from fraudscope.operators import delivery, features, flatten, identifiers, quality, verdicts
+from fraudscope.plans import ingest, verdict_store
+from fraudscope.session import fresh_shared_path
+from fraudscope.sources import feed, tables
 
 
 def flatten_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,3 +79,134 @@ def scoring_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def email_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pooled features at one row per distinct email."""
     return features.email_features(tables.account_records(spark, data_dir))
+
+
+# Shared-identifier audits.
+
+
+def duplicate_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts sharing an identifier value with another record, NULL groups included."""
+    return identifiers.duplicate_accounts(tables.account_records(spark, data_dir))
+
+
+def shared_identifier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holders, values, shared values and largest group per identifier."""
+    return identifiers.shared_identifier_summary(tables.account_records(spark, data_dir))
+
+
+def top_shared_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most widely shared values of each identifier."""
+    return identifiers.top_shared_identifiers(tables.account_records(spark, data_dir))
+
+
+def account_link_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clusters of accounts linked by any shared identifier."""
+    return identifiers.account_link_components(tables.account_records(spark, data_dir))
+
+
+def fraud_rate_by_sharing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud rate of sharing against non-sharing accounts, per identifier."""
+    return identifiers.fraud_rate_by_sharing(tables.account_records(spark, data_dir))
+
+
+def approx_distinct_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch estimate of distinct values per identifier."""
+    return identifiers.approx_distinct_identifiers(tables.account_records(spark, data_dir))
+
+
+# Record quality.
+
+
+def repeated_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of records repeating each other's whole content."""
+    return quality.repeated_records(tables.account_records(spark, data_dir))
+
+
+def validate_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records breaking a rule the training job relies on."""
+    return quality.validate_records(tables.account_records(spark, data_dir))
+
+
+def orphan_transaction_refs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions pointing outside their own record."""
+    return quality.orphan_transaction_refs(tables.account_records(spark, data_dir))
+
+
+def mixed_label_emails(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Emails whose accounts carry both labels."""
+    return quality.mixed_label_emails(tables.account_records(spark, data_dir))
+
+
+# Verdict history and evaluation of current verdicts.
+
+
+def upsert_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merges all earlier runs into the stored current verdict table and returns it."""
+    return verdict_store.upsert_runs(
+        tables.prior_verdicts(spark, data_dir), fresh_shared_path(spark, "verdicts")
+    )
+
+
+def verdict_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Points where an email's verdict flipped between consecutive runs."""
+    return verdicts.verdict_changes(tables.prior_verdicts(spark, data_dir))
+
+
+def verdict_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Emails per current verdict."""
+    return verdicts.verdict_summary(verdicts.current_verdicts(tables.prior_verdicts(spark, data_dir)))
+
+
+def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    current = verdicts.current_verdicts(tables.prior_verdicts(spark, data_dir))
+    return verdicts.labelled_against_verdicts(tables.account_records(spark, data_dir), current)
+
+
+def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current verdicts against known labels, four cells."""
+    return verdicts.confusion_counts(_pairs(spark, data_dir))
+
+
+def accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of labelled accounts whose current verdict matches the label."""
+    return verdicts.accuracy(_pairs(spark, data_dir))
+
+
+def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-class precision, recall, F1 and support of current verdicts."""
+    return verdicts.classification_report(_pairs(spark, data_dir))
+
+
+# Feed delivery and ingestion.
+
+
+def redelivered_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages delivered more than once."""
+    return delivery.redelivered_messages(tables.record_feed(spark, data_dir))
+
+
+def late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages first arriving more than an hour after sending."""
+    return delivery.late_messages(tables.record_feed(spark, data_dir))
+
+
+def quarantined_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-blank messages that are not valid records, with the first problem."""
+    return feed.ingest(tables.record_feed(spark, data_dir))[1]
+
+
+def ingest_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the typed record table and its quarantine; returns the records read back."""
+    return ingest.ingest_feed(tables.record_feed(spark, data_dir), fresh_shared_path(spark, "ingest"))
+
+
+def ingest_feed_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incremental, restartable ingestion by arrival; returns the final record table."""
+    return ingest.ingest_incrementally(
+        tables.record_feed(spark, data_dir), fresh_shared_path(spark, "ingest-incremental")
+    )
+
+
+def read_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strict per-file read: files with a malformed line are rejected whole."""
+    return feed.strict_file_read(tables.record_feed(spark, data_dir))[0]
