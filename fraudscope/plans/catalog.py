@@ -8,11 +8,15 @@ operators, which hold the logic and take DataFrames.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fraudscope.operators import delivery, features, flatten, identifiers, quality, verdicts
-from fraudscope.plans import ingest, verdict_store
-from fraudscope.session import fresh_shared_path
+from fraudscope.model import forest, prepare
+from fraudscope.plans import ingest, scoring, training, verdict_store
+from fraudscope.session import fresh_shared_path, shared_path
 from fraudscope.sources import feed, tables
 
 
@@ -210,3 +214,124 @@ def ingest_feed_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strict per-file read: files with a malformed line are rejected whole."""
     return feed.strict_file_read(tables.record_feed(spark, data_dir))[0]
+
+
+# Model preparation, training, scoring and evaluation.
+
+# Depth cap used by the named queries: deep enough for these features, and it
+# keeps each 100-tree fit to seconds on the test tables.
+QUERY_MAX_DEPTH = 12
+
+
+def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Z-scored features of the labelled matrix, label unscaled."""
+    return prepare.standardize(features.feature_matrix(tables.account_records(spark, data_dir)))
+
+
+def separate_xy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label and feature array of every labelled account."""
+    return prepare.separate_xy(features.feature_matrix(tables.account_records(spark, data_dir)))
+
+
+def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact seeded 80/20 split of the labelled accounts."""
+    split = prepare.train_test_split(features.feature_matrix(tables.account_records(spark, data_dir)))
+    return split.select("account_id", "subset")
+
+
+def model_path(spark: SparkSession, data_dir: str) -> str:
+    """Where the model trained on ``data_dir`` is kept, under the shared folder."""
+    digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return shared_path(spark, "models", digest)
+
+
+def train_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trains on the labelled records and saves the model with its scaling."""
+    return training.train_job(
+        tables.account_records(spark, data_dir),
+        model_path(spark, data_dir),
+        max_depth=QUERY_MAX_DEPTH,
+    )
+
+
+def saved_model(spark: SparkSession, data_dir: str):
+    """The model saved by ``train_job`` for ``data_dir``, training it first if needed."""
+    path = model_path(spark, data_dir)
+    if not training.is_saved(spark, path):
+        train_job(spark, data_dir)
+    return forest.load(path)
+
+
+def train_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forest size and training accuracy of the saved model."""
+    records = tables.account_records(spark, data_dir)
+    return training.forest_summary(records, saved_model(spark, data_dir))
+
+
+def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gini importance of each feature, least important first."""
+    return training.feature_importances(spark, saved_model(spark, data_dir))
+
+
+def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confusion cells and per-class scores of the saved model on its holdout."""
+    records = tables.account_records(spark, data_dir)
+    return training.holdout_evaluation(records, saved_model(spark, data_dir))
+
+
+def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training and validation accuracy over 3 stratified folds at 5 sizes."""
+    return training.learning_curve(
+        tables.account_records(spark, data_dir), max_depth=QUERY_MAX_DEPTH
+    )
+
+
+def predict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud probability and class for every scoring account."""
+    return scoring.predict_accounts(saved_model(spark, data_dir), tables.scoring_records(spark, data_dir))
+
+
+def label_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdict text for every scoring account."""
+    return scoring.label_predictions(predict(spark, data_dir))
+
+
+def verdict_per_email(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One verdict per email of the scoring batch."""
+    return scoring.verdict_per_email(label_predictions(spark, data_dir))
+
+
+def write_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the per-email verdicts as JSON and returns them read back."""
+    return scoring.write_predictions(
+        verdict_per_email(spark, data_dir), fresh_shared_path(spark, "predictions")
+    )
+
+
+def score_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads the saved model, scores the batch and writes one verdict per email."""
+    return scoring.score_job(
+        saved_model(spark, data_dir),
+        tables.scoring_records(spark, data_dir),
+        fresh_shared_path(spark, "scores"),
+    )
+
+
+def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predictions of a freshly trained model and of its saved-and-reloaded copy."""
+    path = fresh_shared_path(spark, "roundtrip")
+    records = tables.account_records(spark, data_dir)
+    split = training.split_matrix(records)
+    model = forest.fit(split.where("subset = 'train'"), max_depth=QUERY_MAX_DEPTH)
+    forest.save(model, path)
+    fresh = spark.newSession()
+    reloaded = forest.load(path)
+    batch = tables.scoring_records(spark, data_dir)
+    before = scoring.predict_accounts(model, batch).select(
+        "account_id", F.col("prediction").alias("prediction_before")
+    )
+    after_path = path + "-predictions"
+    scoring.predict_accounts(reloaded, tables.scoring_records(fresh, data_dir)).select(
+        "account_id", F.col("prediction").alias("prediction_after")
+    ).write.mode("overwrite").parquet(after_path)
+    return before.join(spark.read.parquet(after_path), "account_id")
