@@ -67,7 +67,7 @@ def separate_xy(matrix: DataFrame, columns: list[str] = FEATURES) -> DataFrame:
     )
 
 
-def exact_rank(df: DataFrame, order: list[str], group: str | None = None) -> DataFrame:
+def exact_rank(df: DataFrame, order: list[str], group: str | list[str] | None = None) -> DataFrame:
     """Adds ``_rank``: the row's 0-based position by ``order`` (within ``group``).
 
     ``order`` must be unique within a group.  The range partitioning is
@@ -76,9 +76,9 @@ def exact_rank(df: DataFrame, order: list[str], group: str | None = None) -> Dat
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     n_parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    gcols = [group] if group else []
+    gcols = [group] if isinstance(group, str) else list(group or [])
     ranged = (
-        df.repartitionByRange(n_parts, *order)
+        df.repartitionByRange(n_parts, *gcols, *order)
         .withColumn("_part", F.spark_partition_id())
         .checkpoint()
     )
@@ -150,3 +150,22 @@ def stratified_folds(matrix: DataFrame, n_folds: int = 3) -> DataFrame:
         cond = F.col("_y") == y
         fold_expr = F.when(cond, cls_fold) if fold_expr is None else fold_expr.when(cond, cls_fold)
     return ranked.withColumn("fold", fold_expr).drop("_y")
+
+
+# Reference SQL (DuckDB) for the split: the same md5 order, cut at ceil(0.2 n).
+def _split_sql() -> str:
+    from fraudscope.operators.features import FEATURE_MATRIX_SQL
+
+    return f"""
+WITH fm AS ({FEATURE_MATRIX_SQL}),
+lab AS (SELECT account_id FROM fm WHERE fraudulent IS NOT NULL),
+ranked AS (SELECT account_id,
+                  row_number() OVER (ORDER BY md5('{SPLIT_SEED}:' || account_id::VARCHAR), account_id) AS rn,
+                  count(*) OVER () AS n
+           FROM lab)
+SELECT account_id, CASE WHEN rn <= ceil({TEST_FRACTION} * n) THEN 'test' ELSE 'train' END AS subset
+FROM ranked
+"""
+
+
+TRAIN_TEST_SPLIT_SQL = _split_sql()

@@ -13,7 +13,15 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudscope.operators import delivery, features, flatten, identifiers, quality, verdicts
+from fraudscope.operators import (
+    delivery,
+    features,
+    flatten,
+    identifiers,
+    profile,
+    quality,
+    verdicts,
+)
 from fraudscope.model import forest, prepare
 from fraudscope.plans import ingest, scoring, training, verdict_store
 from fraudscope.session import fresh_shared_path, shared_path
@@ -207,7 +215,9 @@ def ingest_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_feed_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incremental, restartable ingestion by arrival; returns the final record table."""
     return ingest.ingest_incrementally(
-        tables.record_feed(spark, data_dir), fresh_shared_path(spark, "ingest-incremental")
+        tables.record_feed(spark, data_dir),
+        fresh_shared_path(spark, "ingest-incremental"),
+        window_seconds=30 * 86_400,
     )
 
 
@@ -335,3 +345,87 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
         "account_id", F.col("prediction").alias("prediction_after")
     ).write.mode("overwrite").parquet(after_path)
     return before.join(spark.read.parquet(after_path), "account_id")
+
+
+# Profiling and statistics.
+
+
+def _matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.feature_matrix(tables.account_records(spark, data_dir))
+
+
+def table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and columns of the four flat tables."""
+    return profile.table_shapes(tables.account_records(spark, data_dir))
+
+
+def schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type and missing count of every column of the four flat tables."""
+    return profile.schema_report(tables.account_records(spark, data_dir))
+
+
+def column_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type and missing count of the label and every feature."""
+    fm = _matrix(spark, data_dir)
+    return profile.column_profile(fm, [c for c in fm.columns if c not in ("account_id", "customerEmail")])
+
+
+def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequencies of the shared-address flag, order state, payment type and label."""
+    records = tables.account_records(spark, data_dir)
+    return profile.value_counts(
+        [
+            ("IsBillingAddressShared", features.feature_matrix(records), "IsBillingAddressShared"),
+            ("orderState", flatten.flatten_orders(records), "orderState"),
+            ("paymentMethodType", flatten.flatten_payment_methods(records), "paymentMethodType"),
+            ("fraudulent", flatten.flatten_customers(records), "fraudulent"),
+        ]
+    )
+
+
+def describe_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary statistics with exact interpolated quartiles."""
+    return profile.describe_features(_matrix(spark, data_dir))
+
+
+def approx_describe_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary statistics with sketch quartiles."""
+    return profile.approx_describe_features(_matrix(spark, data_dir))
+
+
+def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of every pair of label and features."""
+    return profile.correlation_matrix(_matrix(spark, data_dir))
+
+
+def label_correlation_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features ranked by absolute correlation with the label."""
+    return profile.label_correlation_ranking(_matrix(spark, data_dir))
+
+
+def class_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean of every feature per label value."""
+    return profile.class_means(_matrix(spark, data_dir))
+
+
+def class_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box-plot statistics of eight features per label, exact quartiles."""
+    return profile.class_box_stats(_matrix(spark, data_dir))
+
+
+def approx_class_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box-plot statistics of eight features per label, sketch quartiles."""
+    return profile.approx_class_box_stats(_matrix(spark, data_dir))
+
+
+def approx_top_emails(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Emails held by at least 1% of all labelled records."""
+    return profile.heavy_emails(tables.account_records(spark, data_dir))
+
+
+def batch_feature_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature means and deviations of the training batch against the scoring batch."""
+    return profile.batch_feature_comparison(
+        _matrix(spark, data_dir),
+        features.feature_matrix(tables.scoring_records(spark, data_dir), with_label=False),
+    )
