@@ -151,14 +151,12 @@ def _count_values(kind: int) -> F.Column:
     return F.count(F.when(F.col("kind") == kind, F.col("value"))).cast("bigint")
 
 
-def email_features(records: DataFrame, groups: set[str] | None = None) -> DataFrame:
-    """One row per distinct non-null email: EmailCount and the pooled features.
-
-    ``groups`` limits the child tables aggregated (``orders``,
-    ``payment_methods``, ``transactions``); by default all three.
-    """
+def pooled_values(records: DataFrame, groups: set[str] | None = None) -> DataFrame:
+    """First aggregation level: (email, kind, value) with row count, amount sum and
+    count, and failures.  Rows are additive, so partial results of separate
+    batches merge by summing on the key."""
     groups = set(GROUPS) if groups is None else set(groups)
-    values = (
+    return (
         _events(records, groups)
         .groupBy(EMAIL, "kind", "value")
         .agg(
@@ -168,6 +166,31 @@ def email_features(records: DataFrame, groups: set[str] | None = None) -> DataFr
             F.sum("failed").alias("failed"),
         )
     )
+
+
+def merge_pooled_values(values: DataFrame) -> DataFrame:
+    """Sums first-level rows that share a key (e.g. state plus a new batch)."""
+    return values.groupBy(EMAIL, "kind", "value").agg(
+        F.sum("n").alias("n"),
+        F.sum("amount_sum").alias("amount_sum"),
+        F.sum("amount_n").alias("amount_n"),
+        F.sum("failed").alias("failed"),
+    )
+
+
+def email_features(records: DataFrame, groups: set[str] | None = None) -> DataFrame:
+    """One row per distinct non-null email: EmailCount and the pooled features.
+
+    ``groups`` limits the child tables aggregated (``orders``,
+    ``payment_methods``, ``transactions``); by default all three.
+    """
+    groups = set(GROUPS) if groups is None else set(groups)
+    return fold_pooled_values(pooled_values(records, groups), groups)
+
+
+def fold_pooled_values(values: DataFrame, groups: set[str] | None = None) -> DataFrame:
+    """Second aggregation level: first-level rows to one row of features per email."""
+    groups = set(GROUPS) if groups is None else set(groups)
     aggs = [_sum_where(ACCOUNT, "n").alias("EmailCount")]
     if "orders" in groups:
         aggs += [
