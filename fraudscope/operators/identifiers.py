@@ -211,16 +211,15 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     lost executor only costs the current round.
     """
     ensure_checkpoint_dir(edges.sparkSession)
-    current = edges.checkpoint()
+    current = edges.select("u", "v").distinct().checkpoint()
+    before = None
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint()
-        changed = (
-            nxt.join(current, ["u", "v"], "left_anti").limit(1).count()
-            + current.join(nxt, ["u", "v"], "left_anti").limit(1).count()
-        )
-        current = nxt
-        if changed == 0:
+        # Edges are distinct, so their number and the XOR of their hashes tell sets apart.
+        after = current.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first()
+        if after[0] == 0 or after == before:
             break
+        before = after
+        current = _small_star(_large_star(current)).checkpoint()
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     # At the fixed point every edge points a node at its component's smallest node.

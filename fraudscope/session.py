@@ -1,13 +1,14 @@
 """Session helpers: building a session for command-line use and locating the
 shared folder where jobs keep models, outputs and stream checkpoints.
 
-Jobs never invent a machine-local folder: everything they persist goes under
-the cluster's shared ``spark.checkpoint.dir``.
+Everything that jobs persist goes under the cluster's shared ``spark.checkpoint.dir``.
+Only a session without other machines gets a folder of its own if that is unset.
 """
 
 from __future__ import annotations
 
 import posixpath
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -38,6 +39,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.partition("[")[0] == "local":
+        root = tempfile.mkdtemp(prefix="fraudscope-")
+        spark.conf.set(CHECKPOINT_CONF, root)
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach"
