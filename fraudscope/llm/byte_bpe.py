@@ -1,9 +1,7 @@
 """Byte-level BPE by replaying merges over a vocabulary of words.
 
-A batch of texts is cut into words, and each distinct word is encoded once.  All new
-words form one corpus: an inverted index leads from each mergeable pair's rank to the
-places where it occurs.  Merges are applied in rank order to all places at once, and
-only the pairs beside a merge are looked up again.
+Texts are cut into words, and each distinct word is encoded once.  All new words of a
+batch form one corpus, over which the merges are replayed in rank order.
 """
 
 from __future__ import annotations
@@ -12,7 +10,6 @@ import base64
 import os
 from collections.abc import Iterator
 from functools import cached_property
-from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -21,14 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudscope.llm.common import small_slices
+from fraudscope.llm.merges import MergeReplay
 
 #: Cuts a text into the words that are encoded separately.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Words that a Python worker remembers between batches.
-REMEMBERED_WORDS = 800_000
-#: Documents encoded together; their new words share one replay.
-BATCH_DOCUMENTS = 4096
-NO_MERGE = np.iinfo(np.int32).max
+#: Characters of words whose ids a Python worker remembers between batches.
+REMEMBERED_CHARACTERS = 12_000_000
+#: Bytes of text encoded together; their new words share one replay.
+BATCH_BYTES = 2**25
 
 
 class ByteBPE:
@@ -39,6 +36,7 @@ class ByteBPE:
         self.ranks = {token: rank for rank, token in enumerate(tokens)}
         self.cut = regex.compile(word_pattern).findall
         self.known: dict[str, bytes] = {}
+        self.remembered = 0
 
     @classmethod
     def from_file(cls, path: str) -> ByteBPE:
@@ -48,105 +46,29 @@ class ByteBPE:
         return cls([base64.b64decode(token) for token, _ in sorted(pairs, key=lambda pair: int(pair[1]))])
 
     @cached_property
-    def byte_ids(self) -> np.ndarray:
-        return np.array([self.ranks[bytes([value])] for value in range(256)], np.int32)
-
-    @cached_property
-    def merges(self) -> tuple[np.ndarray, np.ndarray]:
-        """Sorted keys of all token pairs that join into a token, and the rank of each."""
-        found = {}
+    def merger(self) -> MergeReplay:
+        """Two tokens may be joined wherever their bytes together are a token."""
+        merges = {}
         for rank, token in enumerate(self.tokens):
             for at in range(1, len(token)):
                 left, right = self.ranks.get(token[:at]), self.ranks.get(token[at:])
                 if left is not None and right is not None:
-                    found[left << 32 | right] = rank
-        keys = np.array(sorted(found), np.int64)
-        return keys, np.array([found[key] for key in keys.tolist()], np.int32)
-
-    @cached_property
-    def hasty(self) -> set[int]:
-        """Tokens that can at once take part in an earlier merge than their own.
-
-        After each such merge the word has to be looked at anew before the next one.
-        """
-        keys, ranks = self.merges
-        return {*(keys >> 32)[ranks < keys >> 32].tolist(), *(keys & 0xFFFFFFFF)[ranks < keys & 0xFFFFFFFF].tolist()}
-
-    def pair_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        keys, ranks = self.merges
-        wanted = left.astype(np.int64) << 32 | right
-        at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-        return np.where(keys[at] == wanted, ranks[at], NO_MERGE)
+                    merges[left, right] = rank, rank
+        return MergeReplay(merges)
 
     def replay(self, words: list[bytes]) -> list[np.ndarray]:
-        """Ids of each non-empty word, as if its lowest-ranked, leftmost pair were merged again and again."""
-        if not words:
-            return []
-        lengths = np.array([len(word) for word in words])
-        ends = np.cumsum(lengths)
-        size = int(ends[-1])
-        ids = np.append(self.byte_ids[np.frombuffer(b"".join(words), np.uint8)], np.int32(0))
-        word_of = np.repeat(np.arange(len(words)), lengths)
-        after, before = np.arange(1, size + 2), np.arange(-1, size)
-        after[ends - 1] = before[ends - lengths] = size  # the place past the end stands for no neighbour
-        alive = np.ones(size, bool)
-        rank_at = np.append(self.pair_ranks(ids[:-1], ids[after[:-1]]), NO_MERGE)
-        rank_at[ends - 1] = NO_MERGE
-
-        # The inverted index: places by the rank of the merge that they allow.
-        places: dict[int, list[np.ndarray]] = {}
-
-        def enter(at: np.ndarray) -> None:
-            found = rank_at[at]
-            order = np.argsort(found, kind="stable")[: np.count_nonzero(found != NO_MERGE)]
-            at, found = at[order], found[order]
-            starts = [0, *(np.flatnonzero(found[1:] != found[:-1]) + 1).tolist(), len(at)]
-            for start, end in zip(starts, starts[1:]):
-                if start < end:
-                    rank = int(found[start])
-                    if rank not in places:
-                        places[rank] = []
-                        heappush(waiting, rank)
-                    places[rank].append(at[start:end])
-
-        waiting: list[int] = []
-        enter(np.arange(size))
-        while waiting:
-            rank = heappop(waiting)
-            at = np.sort(np.concatenate(places.pop(rank)))
-            at = at[(rank_at[at] == rank) & np.append(True, at[1:] != at[:-1])]
-            if not len(at):
-                continue
-            if rank in self.hasty:
-                _, leftmost = np.unique(word_of[at], return_index=True)
-                chosen = at[leftmost]
-            else:
-                # In a run of overlapping pairs every other one is merged, from the left.
-                position = np.arange(len(at))
-                overlaps = np.append(False, after[at[:-1]] == at[1:])
-                run_start = np.maximum.accumulate(np.where(overlaps, 0, position))
-                chosen = at[(position - run_start) % 2 == 0]
-            gone = after[chosen]
-            ids[chosen] = rank
-            alive[gone] = False
-            rank_at[gone] = NO_MERGE
-            after[chosen] = after[gone]
-            before[after[chosen]] = chosen
-            beside = np.concatenate([chosen, before[chosen]])
-            beside = beside[beside < size]
-            following = after[beside]
-            rank_at[beside] = np.where(following < size, self.pair_ranks(ids[beside], ids[following]), NO_MERGE)
-            enter(np.concatenate([beside, at]) if rank in self.hasty else beside)
-        merged = ids[:-1][alive]
-        stops = np.cumsum(alive)[ends - 1].tolist()
-        return [merged[start:stop] for start, stop in zip([0, *stops], stops)]
+        """Token ids of each non-empty word."""
+        byte_ids = np.array([self.ranks[bytes([value])] for value in range(256)])
+        return self.merger.replay(byte_ids[np.frombuffer(b"".join(words), np.uint8)], np.array([len(word) for word in words], int))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as 32-bit numbers in the machine's byte order."""
         cut = [self.cut(text) for text in texts]
-        if len(self.known) > REMEMBERED_WORDS:
+        if self.remembered > REMEMBERED_CHARACTERS:
             self.known.clear()
+            self.remembered = 0
         new = [word for word in set().union(*cut) if word not in self.known]
+        self.remembered += sum(map(len, new))
         as_bytes = [word.encode() for word in new]
         # A word that is a token needs no merge.
         whole = [self.ranks.get(word) for word in as_bytes]
@@ -175,7 +97,7 @@ def encode_documents(documents: DataFrame, ranks_path: str) -> DataFrame:
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = vocabulary_at(ranks_path)
-        for batch in small_slices(batches, BATCH_DOCUMENTS):
+        for batch in small_slices(batches, BATCH_BYTES):
             ids = vocabulary.encode([text or "" for text in batch.column(1).to_pylist()])
             ends = np.cumsum([0, *(len(own) // 4 for own in ids)]).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), np.int32)))
@@ -190,7 +112,7 @@ def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = vocabulary_at(ranks_path)
-        for batch in small_slices(batches, BATCH_DOCUMENTS):
+        for batch in small_slices(batches, BATCH_BYTES):
             lists = batch.column(1)
             ids, ends = lists.flatten().to_numpy().tolist(), np.cumsum(lists.value_lengths().fill_null(0)).tolist()
             texts = [vocabulary.decode(ids[start:end]) for start, end in zip([0, *ends], ends)]

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from fraudscope.session import fresh_shared_path
 
-#: Rows of one Arrow batch that a task turns into Python objects at a time.
-SLICE_ROWS = 512
+#: Bytes of an Arrow batch that a task turns into Python objects at a time.
+SLICE_BYTES = 2**21
 
 
 def held_out(doc_id: Column) -> Column:
@@ -44,13 +44,14 @@ def written(rows: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def small_slices(batches: Iterator[pa.RecordBatch], rows: int = SLICE_ROWS) -> Iterator[pa.RecordBatch]:
-    """Cuts batches so that few whole texts are Python objects at once."""
+def small_slices(batches: Iterator[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cuts batches so that about ``size`` bytes at most are Python objects at once, or else one row."""
     for batch in batches:
+        rows = max(1, batch.num_rows * size // max(batch.nbytes, 1))
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
 
 
-def as_bytes(column: pa.Array) -> list[bytes]:
-    """UTF-8 bytes of each text; null counts as empty."""
-    return [value or b"" for value in column.cast(pa.binary()).to_pylist()]
+def as_bytes(column: pa.Array) -> Iterator[bytes]:
+    """UTF-8 bytes of each text, one after another; null counts as empty."""
+    return (value.as_py() or b"" for value in column.cast(pa.binary()))

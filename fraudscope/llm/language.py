@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fraudscope.llm.common import SLICE_ROWS, as_bytes, hashed_sample, held_out, small_slices
+from fraudscope.llm.common import as_bytes, hashed_sample, held_out, small_slices
 
 #: Bytes in a window, and the widths and number of the filters that read it.
 WINDOW = 256
@@ -188,16 +188,15 @@ def identified_language(text: Column, model: LanguageModel | None) -> Column:
     @F.arrow_udf("lang string, score double")
     def identify(texts: pa.Array, has_letter: pa.Array) -> pa.Array:
         languages, scores = [], []
-        for start in range(0, len(texts), SLICE_ROWS):
-            for own, readable in zip(as_bytes(texts.slice(start, SLICE_ROWS)), has_letter.slice(start, SLICE_ROWS).to_pylist()):
-                if not readable or model is None:
-                    languages.append(UNDETERMINED)
-                    scores.append(0.0)
-                    continue
-                means = model.log_probabilities(windows_of(own)).mean(axis=0, keepdims=True)
-                share = np.exp(log_softmax(means))[0]
-                languages.append(model.languages[int(share.argmax())])
-                scores.append(float(min(share.max(), 1)))
+        for own, readable in zip(as_bytes(texts), has_letter.to_pylist()):
+            if not readable or model is None:
+                languages.append(UNDETERMINED)
+                scores.append(0.0)
+                continue
+            means = model.log_probabilities(windows_of(own)).mean(axis=0, keepdims=True)
+            share = np.exp(log_softmax(means))[0]
+            languages.append(model.languages[int(share.argmax())])
+            scores.append(float(min(share.max(), 1)))
         return pa.StructArray.from_arrays([pa.array(languages, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
 
     return identify(text, F.coalesce(text.rlike(r"\p{L}"), F.lit(False)))

@@ -7,19 +7,22 @@ and meet those of other partitions, round by round, in fewer and fewer partition
 
 from __future__ import annotations
 
+import json
 import os
+import unicodedata
 import zlib
-from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudscope.llm.common import small_slices, written
+from fraudscope.llm.merges import MergeReplay
 
 SEQUENCE_TOKENS = 4096
 END_TOKEN = 1
@@ -29,54 +32,69 @@ NEARLY_FULL = 4
 BINS_PER_TASK = 20_000
 #: Partitions that meet in one of the next round.
 FAN_IN = 4
-#: Words whose ids a Python worker remembers between batches.
-REMEMBERED_WORDS = 1_000_000
-#: Marks that may end a word; the tokenizer keeps a run of them apart from letters.
-END_MARKS = ".,!?;:|%$#&*"
+#: Characters of runs without spaces whose ids a Python worker remembers between batches.
+REMEMBERED_CHARACTERS = 16_000_000
+#: Bytes of text tokenised together.
+BATCH_BYTES = 2**25
 
 
 class WordTokenizer:
-    """Ids of whole texts from a tokenizer that never joins tokens across spaces.
+    """Ids of whole texts from a BPE tokenizer file whose tokens never cross white space.
 
-    Each distinct word is tokenised once and remembered as its ids' bytes, so a text's
+    Gives the ids of the library ``tokenizers`` without special tokens, for files that
+    compose characters, put them in lower case, and mark the ends of words.  Each distinct
+    run without spaces is tokenised once and remembered as its ids' bytes, so that a text's
     ids are looked up and joined.
     """
 
     def __init__(self, path: str) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # a special token's name in a text is ordinary text
+        with open(path, encoding="utf-8") as file:
+            settings = json.load(file)
+        vocabulary, suffix = settings["model"]["vocab"], settings["model"]["end_of_word_suffix"]
+        self.cut = regex.compile(settings["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+        pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in settings["model"]["merges"]]
+        self.merger = MergeReplay({(vocabulary[a], vocabulary[b]): (rank, vocabulary[a + b]) for rank, (a, b) in enumerate(pairs)})
+        symbols = byte_symbols()
+        self.inner = np.array([vocabulary[symbol] for symbol in symbols])
+        self.last = np.array([vocabulary[symbol + suffix] for symbol in symbols])
+        self.runs: dict[str, bytes] = {}
         self.words: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {}
-
-    def learn(self, words: set[str]) -> None:
-        cut = {word: word_parts(word) for word in words}
-        new = list({part for parts in cut.values() for part in parts} - self.parts.keys())
-        encodings = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.parts.update((part, array("I", encoding.ids).tobytes()) for part, encoding in zip(new, encodings))
-        for word, parts in cut.items():
-            self.words[word] = self.parts[parts[0]] if len(parts) == 1 else b"".join(map(self.parts.__getitem__, parts))
+        self.remembered = 0
+
+    def learn(self, runs: list[str]) -> None:
+        """Remembers the ids of runs without spaces."""
+        self.remembered += sum(map(len, runs))
+        cut = [self.cut(run.lower() if run.isascii() else normal(run)) for run in runs]
+        new = list(set().union(*cut) - self.words.keys())
+        encoded = [word.encode() for word in new]
+        values, lengths = np.frombuffer(b"".join(encoded), np.uint8), np.array([len(word) for word in encoded], int)
+        ids, ends = self.inner[values], np.cumsum(lengths) - 1
+        ids[ends] = self.last[values[ends]]
+        self.words.update((word, own.tobytes()) for word, own in zip(new, self.merger.replay(ids, lengths)))
+        known = self.words.__getitem__
+        self.runs.update((run, known(words[0]) if len(words) == 1 else b"".join(map(known, words))) for run, words in zip(runs, cut))
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """Each text's ids as unsigned 32-bit numbers, in the machine's byte order."""
+        """Each text's ids as 32-bit numbers, in the machine's byte order."""
         split = [text.replace("\n", " ").split(" ") for text in texts]
-        if len(self.words) > REMEMBERED_WORDS:
+        if self.remembered > REMEMBERED_CHARACTERS:
+            self.runs.clear()
             self.words.clear()
-            self.parts.clear()
-        self.learn(set().union(*split) - self.words.keys())
-        return [b"".join(map(self.words.__getitem__, words)) for words in split]
+            self.remembered = 0
+        self.learn(list(set().union(*split) - self.runs.keys()))
+        return [b"".join(map(self.runs.__getitem__, runs)) for runs in split]
+
+
+def normal(run: str) -> str:
+    """Composed characters in lower case, each for itself: a sigma at the end is like any other."""
+    run = unicodedata.normalize("NFC", run)
+    return "".join(map(str.lower, run)) if "Σ" in run else run.lower()
 
 
-def word_parts(word: str) -> tuple[str, ...]:
-    """Cuts a word before its end marks where that can't change its tokens, so that fewer words are distinct."""
-    stem = word.rstrip(END_MARKS)
-    if stem.isascii():
-        stem = stem.lower()
-    if len(stem) < len(word) and stem[-1:].isalpha():
-        return stem, word[len(stem) :]
-    return (word.lower() if word.isascii() else word,)
+def byte_symbols() -> list[str]:
+    """The character that stands for each byte: itself if it is printable in Latin-1, else the next unused one from 256 on."""
+    spare = map(chr, range(256, 512))
+    return [chr(value) if 33 <= value <= 126 or 161 <= value <= 255 and value != 173 else next(spare) for value in range(256)]
 
 
 _tokenizers: dict[str, WordTokenizer] = {}
@@ -97,7 +115,7 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, sequence_tokens: int
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = tokenizer_at(tokenizer_path)
-        for batch in small_slices(batches):
+        for batch in small_slices(batches, BATCH_BYTES):
             texts = [text or "" for text in batch.column(1).to_pylist()]
             rows = []
             for row, ids in enumerate(tokenizer.encode(texts)):

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fraudscope.llm.common import SLICE_ROWS, as_bytes, hashed_sample, held_out, small_slices
+from fraudscope.llm.common import as_bytes, hashed_sample, held_out, small_slices
 
 #: Most documents of each kind (trusted, unlabelled) that training looks at.
 SAMPLE_SIZE = 12_000
@@ -161,11 +161,8 @@ def quality_score(text: Column, model: QualityModel) -> Column:
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        scores = [np.zeros(0)]
-        for start in range(0, len(texts), SLICE_ROWS):
-            features = [text_features(text) for text in as_bytes(texts.slice(start, SLICE_ROWS))]
-            scores.append(model.score(np.stack(features)))
-        return pa.array(np.concatenate(scores))
+        features = [text_features(text) for text in as_bytes(texts)]
+        return pa.array(model.score(np.stack(features)) if features else np.zeros(0))
 
     return score(text)
 
