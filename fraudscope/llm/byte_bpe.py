@@ -23,7 +23,7 @@ from fraudscope.llm.merges import MergeReplay
 #: Cuts a text into the words that are encoded separately.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters of words whose ids a Python worker remembers between batches.
-REMEMBERED_CHARACTERS = 12_000_000
+REMEMBERED_CHARACTERS = 5_000_000
 #: Bytes of text encoded together; their new words share one replay.
 BATCH_BYTES = 2**25
 

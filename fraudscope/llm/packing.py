@@ -33,7 +33,7 @@ BINS_PER_TASK = 20_000
 #: Partitions that meet in one of the next round.
 FAN_IN = 4
 #: Characters of runs without spaces whose ids a Python worker remembers between batches.
-REMEMBERED_CHARACTERS = 16_000_000
+REMEMBERED_CHARACTERS = 5_000_000
 #: Bytes of text tokenised together.
 BATCH_BYTES = 2**25
 
