@@ -25,7 +25,7 @@ WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: Characters of words whose ids a Python worker remembers between batches.
 REMEMBERED_CHARACTERS = 5_000_000
 #: Bytes of text encoded together; their new words share one replay.
-BATCH_BYTES = 2**25
+BATCH_BYTES = 2**23
 
 
 class ByteBPE:

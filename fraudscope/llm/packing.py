@@ -35,7 +35,7 @@ FAN_IN = 4
 #: Characters of runs without spaces whose ids a Python worker remembers between batches.
 REMEMBERED_CHARACTERS = 5_000_000
 #: Bytes of text tokenised together.
-BATCH_BYTES = 2**25
+BATCH_BYTES = 2**23
 
 
 class WordTokenizer:
@@ -58,31 +58,36 @@ class WordTokenizer:
         self.inner = np.array([vocabulary[symbol] for symbol in symbols])
         self.last = np.array([vocabulary[symbol + suffix] for symbol in symbols])
         self.runs: dict[str, bytes] = {}
-        self.words: dict[str, bytes] = {}
         self.remembered = 0
 
     def learn(self, runs: list[str]) -> None:
         """Remembers the ids of runs without spaces."""
         self.remembered += sum(map(len, runs))
         cut = [self.cut(run.lower() if run.isascii() else normal(run)) for run in runs]
-        new = list(set().union(*cut) - self.words.keys())
+        new = list(set().union(*cut))
         encoded = [word.encode() for word in new]
         values, lengths = np.frombuffer(b"".join(encoded), np.uint8), np.array([len(word) for word in encoded], int)
         ids, ends = self.inner[values], np.cumsum(lengths) - 1
         ids[ends] = self.last[values[ends]]
-        self.words.update((word, own.tobytes()) for word, own in zip(new, self.merger.replay(ids, lengths)))
-        known = self.words.__getitem__
+        known = {word: own.tobytes() for word, own in zip(new, self.merger.replay(ids, lengths))}.__getitem__
         self.runs.update((run, known(words[0]) if len(words) == 1 else b"".join(map(known, words))) for run, words in zip(runs, cut))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as 32-bit numbers, in the machine's byte order."""
-        split = [text.replace("\n", " ").split(" ") for text in texts]
         if self.remembered > REMEMBERED_CHARACTERS:
             self.runs.clear()
-            self.words.clear()
             self.remembered = 0
-        self.learn(list(set().union(*split) - self.runs.keys()))
-        return [b"".join(map(self.runs.__getitem__, runs)) for runs in split]
+        met: set[str] = set()
+        for text in texts:
+            met.update(runs_of(text))
+        self.learn(list(met - self.runs.keys()))
+        # Cutting the texts again takes less than keeping all of their runs.
+        return [b"".join(map(self.runs.__getitem__, runs_of(text))) for text in texts]
+
+
+def runs_of(text: str) -> list[str]:
+    """Cuts a text at spaces and line ends; other white space is left to the tokenizer's pattern."""
+    return text.replace("\n", " ").split(" ")
 
 
 def normal(run: str) -> str:
