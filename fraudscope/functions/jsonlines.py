@@ -80,7 +80,7 @@ def make_line_checker(schema: T.StructType = RECORD_BODY_TYPE, required: str = "
             return "missing line"
         try:
             doc = json.loads(text, parse_constant=constant)
-        except ValueError as e:
+        except (ValueError, RecursionError) as e:
             return f"invalid JSON: {e}"
         if not isinstance(doc, dict):
             return "not a JSON object"

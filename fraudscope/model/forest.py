@@ -3,9 +3,9 @@ saved and loaded together as one MLlib ``PipelineModel``.
 
 Forest settings: 100 trees, Gini impurity, bootstrap samples, 4 candidate
 features per split, seed 42.  MLlib needs a depth cap (at most 30); the
-training input is hash-partitioned on account_id into a fixed number of
-partitions and sorted within them, because MLlib's seeded sampling depends on
-the partitioning.
+training input is hash-partitioned on account_id into a number of partitions
+that follows from its size, and sorted within them, because MLlib's seeded
+sampling depends on the partitioning.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudscope.model.prepare import scaler_stage, scaling_stats
@@ -23,12 +23,15 @@ from fraudscope.schema import FEATURES, LABEL
 N_TREES = 100
 SEED = 42
 FEATURES_PER_SPLIT = 4
-MAX_DEPTH = 30
+#: Deep enough for these features; deeper trees take much longer and score no better.
+MAX_DEPTH = 12
 MAX_BINS = 32
-FIT_PARTITIONS = 8
+#: Training rows in one task; the number of partitions follows from it, so that a fit is repeatable.
+ROWS_PER_PARTITION = 20_000
 
 
-def _fit_input(train: DataFrame, partitions: int) -> DataFrame:
+def _fit_input(train: DataFrame) -> DataFrame:
+    partitions = max(8, -(-train.count() // ROWS_PER_PARTITION))
     return (
         train.withColumn("label", F.col(LABEL).cast("double"))
         .repartition(partitions, "account_id")
@@ -43,14 +46,13 @@ def fit(
     max_depth: int = MAX_DEPTH,
     max_bins: int = MAX_BINS,
     seed: int = SEED,
-    partitions: int = FIT_PARTITIONS,
     require_two_classes: bool = True,
 ) -> PipelineModel:
     """Learns scaling on ``train`` and fits the forest on the scaled features.
 
     ``train`` holds account_id, the 0/1 label and the feature columns.
     """
-    data = _fit_input(train, partitions).cache()
+    data = _fit_input(train).cache()
     try:
         if require_two_classes:
             n_classes = data.select("label").distinct().count()
@@ -107,5 +109,7 @@ def save(model: PipelineModel, path: str) -> None:
     model.write().overwrite().save(path)
 
 
-def load(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
+def load(path: str, session: SparkSession | None = None) -> PipelineModel:
+    """Loads a saved model, into ``session`` if one is given."""
+    reader = PipelineModel.read()
+    return (reader.session(session) if session else reader).load(path)

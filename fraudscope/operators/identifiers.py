@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudscope.functions.columns import ratio_or_null
+from fraudscope.functions.columns import trim_space
 from fraudscope.schema import IDENTIFIERS, LABEL
 from fraudscope.session import ensure_checkpoint_dir
 
@@ -244,6 +245,56 @@ def account_link_components(records: DataFrame) -> DataFrame:
     return labelled.join(sizes, "component_id").select("account_id", "component_id", "component_size")
 
 
+def account_cluster_fraud_rates(records: DataFrame) -> DataFrame:
+    """Fraud rate of every cluster of two or more linked accounts, most suspicious first in review_rank.
+
+    Clusters equal in rate and number of fraudulent accounts share a rank.
+    """
+    clusters = account_link_components(records).where(F.col("component_size") > 1).select("account_id", "component_id")
+    rates = (
+        clusters.join(records.select("account_id", F.col(LABEL).cast("int").alias(LABEL)), "account_id")
+        .groupBy("component_id")
+        .agg(F.count(F.lit(1)).alias("n_accounts"), F.count(LABEL).alias("n_labelled"), F.coalesce(F.sum(LABEL), F.lit(0)).alias("n_fraudulent"))
+        .withColumn("fraud_rate", F.when(F.col("n_labelled") > 0, F.col("n_fraudulent") / F.col("n_labelled")))
+    )
+    # Few different pairs occur, however many clusters there are, so one task can order them.
+    before = Window.orderBy(F.desc("fraud_rate"), F.desc("n_fraudulent"))
+    places = rates.where(F.col("n_labelled") > 0).groupBy("fraud_rate", "n_fraudulent").agg(F.count(F.lit(1)).alias("alike"))
+    places = places.select("fraud_rate", "n_fraudulent", (F.sum("alike").over(before) - F.col("alike") + 1).alias("review_rank"))
+    return rates.join(places, ["fraud_rate", "n_fraudulent"], "left").select(
+        "component_id", "n_accounts", "n_labelled", "n_fraudulent", "fraud_rate", "review_rank"
+    )
+
+
+def known_fraud_links(batch: DataFrame, records: DataFrame) -> DataFrame:
+    """Identifiers of a scoring batch that a fraudulent labelled record holds too, with counts of the labelled holders."""
+    holders = identifier_values(records, keep_label=True).where(F.col("value").isNotNull() & F.col(LABEL).isNotNull())
+    counted = holders.groupBy("identifier", "value").agg(F.count(F.lit(1)).alias("n_labelled"), F.sum(LABEL).alias("n_fraudulent"))
+    return (
+        identifier_values(batch)
+        .join(counted.where(F.col("n_fraudulent") > 0), ["identifier", "value"])
+        .select("account_id", "identifier", "value", "n_labelled", "n_fraudulent")
+    )
+
+
+def email_normalisation_audit(records: DataFrame, batch: DataFrame, past_verdicts: DataFrame) -> DataFrame:
+    """Stored emails that equal another one but for case or surrounding white space, with where they occur."""
+    uses = [
+        records.select(F.col("customer.customerEmail").alias("customerEmail"), F.lit("n_accounts").alias("at")),
+        batch.select("customer.customerEmail", F.lit("n_scoring").alias("at")),
+        past_verdicts.distinct().select("customerEmail", F.lit("n_verdicts").alias("at")),
+    ]
+    emails = (
+        uses[0].unionByName(uses[1]).unionByName(uses[2])
+        .where(F.col("customerEmail").isNotNull())
+        .groupBy("customerEmail")
+        .agg(*(F.count_if(F.col("at") == name).alias(name) for name in ("n_accounts", "n_scoring", "n_verdicts")))
+        .withColumn("normalised_email", F.lower(trim_space("customerEmail")))
+    )
+    variants = emails.groupBy("normalised_email").count().where(F.col("count") > 1).drop("count")
+    return emails.join(variants, "normalised_email").select("normalised_email", "customerEmail", "n_accounts", "n_scoring", "n_verdicts")
+
+
 # Reference SQL (DuckDB).  The identifier long form as a shared prefix.
 _IDENTIFIER_LONG_SQL = """
 WITH long AS (
@@ -292,3 +343,25 @@ FROM long l LEFT JOIN groups g ON l.identifier = g.identifier AND l.value = g.va
 WHERE l.fraudulent IS NOT NULL
 GROUP BY 1, 2
 """
+
+KNOWN_FRAUD_LINKS_SQL = _IDENTIFIER_LONG_SQL + """
+, known AS (SELECT identifier, value, count(fraudulent) AS n_labelled, sum(fraudulent::INT)::BIGINT AS n_fraudulent
+            FROM long WHERE value IS NOT NULL GROUP BY 1, 2),
+asked AS (
+  SELECT account_id, unnest(['email', 'phone', 'device', 'ip_address', 'billing_address']) AS identifier,
+         unnest([customer.customerEmail, customer.customerPhone, customer.customerDevice,
+                 customer.customerIPAddress, customer.customerBillingAddress]) AS value
+  FROM scoring_records)
+SELECT account_id, identifier, value, n_labelled, n_fraudulent
+FROM asked JOIN known USING (identifier, value) WHERE n_fraudulent > 0
+"""
+
+EMAIL_NORMALISATION_AUDIT_SQL = """
+WITH uses AS (
+  SELECT customer.customerEmail AS e, 1 AS a, 0 AS s, 0 AS v FROM account_records
+  UNION ALL SELECT customer.customerEmail, 0, 1, 0 FROM scoring_records
+  UNION ALL SELECT customerEmail, 0, 0, 1 FROM (SELECT DISTINCT * FROM prior_verdicts)),
+emails AS (SELECT lower(regexp_replace(e, '^\\s+|\\s+$', '', 'g')) AS n, e, sum(a)::BIGINT AS a, sum(s)::BIGINT AS s, sum(v)::BIGINT AS v
+           FROM uses WHERE e IS NOT NULL GROUP BY e)
+SELECT n, e, a, s, v FROM emails QUALIFY count(*) OVER (PARTITION BY n) > 1
+"""

@@ -207,11 +207,13 @@ def correlation_matrix(matrix: DataFrame, columns: list[str] = DESCRIBED) -> Dat
     rows = labelled(matrix).select(*[F.col(c).cast("double").alias(c) for c in columns])
     vectors = VectorAssembler(inputCols=columns, outputCol="_v").transform(rows).select("_v")
     r = Correlation.corr(vectors, "_v", "pearson").first()[0].toArray()
+    # MLlib puts 1 on the diagonal even for a constant column.
+    constant = rows.agg(*[(F.min(c) == F.max(c)).alias(c) for c in columns]).first()
     cells = []
     for i, a in enumerate(columns):
         for j, b in enumerate(columns):
             v = float(r[i, j])
-            cells.append((a, b, None if math.isnan(v) else max(-1.0, min(1.0, v))))
+            cells.append((a, b, None if math.isnan(v) or constant[a] or constant[b] else max(-1.0, min(1.0, v))))
     return matrix.sparkSession.createDataFrame(cells, "x string, y string, r double")
 
 

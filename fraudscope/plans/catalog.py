@@ -223,16 +223,41 @@ def ingest_feed_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Strict per-file read: files with a malformed line are rejected whole."""
-    return feed.strict_file_read(tables.record_feed(spark, data_dir))[0]
+    """Strict per-file read: files with a malformed line are rejected whole.
 
+    The malformed lines of the rejected files are written to ``rejected-lines`` in the shared folder.
+    """
+    records, rejected = feed.strict_file_read(tables.record_feed(spark, data_dir))
+    rejected.write.mode("overwrite").json(kept_path(spark, "rejected-lines", data_dir))
+    return records
 
-# Model preparation, training, scoring and evaluation.
 
-# Depth cap used by the named queries: deep enough for these features, and it
-# keeps each 100-tree fit to seconds on the test tables.
-QUERY_MAX_DEPTH = 12
+def file_acceptance_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which delivered files strict reading accepts; lists malformed lines as ``read_profiles`` does."""
+    delivered = tables.record_feed(spark, data_dir)
+    _, rejected = feed.strict_file_read(delivered)
+    rejected.write.mode("overwrite").json(kept_path(spark, "rejected-lines", data_dir))
+    return feed.file_acceptance(delivered)
+
+
+def account_cluster_fraud_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud rate and review rank of every cluster of linked accounts."""
+    return identifiers.account_cluster_fraud_rates(tables.account_records(spark, data_dir))
+
+
+def known_fraud_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts to be scored that share an identifier with a known fraudulent one."""
+    return identifiers.known_fraud_links(tables.scoring_records(spark, data_dir), tables.account_records(spark, data_dir))
+
 
+def email_normalisation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Emails that differ only by case or surrounding white space."""
+    return identifiers.email_normalisation_audit(
+        tables.account_records(spark, data_dir), tables.scoring_records(spark, data_dir), tables.prior_verdicts(spark, data_dir)
+    )
+
+
+# Model preparation, training, scoring and evaluation.
 
 def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Z-scored features of the labelled matrix, label unscaled."""
@@ -250,10 +275,14 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return split.select("account_id", "subset")
 
 
+def kept_path(spark: SparkSession, name: str, data_dir: str) -> str:
+    """The same folder for every run over ``data_dir``, under the shared folder."""
+    return shared_path(spark, name, hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16])
+
+
 def model_path(spark: SparkSession, data_dir: str) -> str:
-    """Where the model trained on ``data_dir`` is kept, under the shared folder."""
-    digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
-    return shared_path(spark, "models", digest)
+    """Where the model trained on ``data_dir`` is kept."""
+    return kept_path(spark, "models", data_dir)
 
 
 def train_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -261,7 +290,6 @@ def train_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.train_job(
         tables.account_records(spark, data_dir),
         model_path(spark, data_dir),
-        max_depth=QUERY_MAX_DEPTH,
     )
 
 
@@ -293,7 +321,7 @@ def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training and validation accuracy over 3 stratified folds at 5 sizes."""
     return training.learning_curve(
-        tables.account_records(spark, data_dir), max_depth=QUERY_MAX_DEPTH
+        tables.account_records(spark, data_dir)
     )
 
 
@@ -315,7 +343,7 @@ def verdict_per_email(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the per-email verdicts as JSON and returns them read back."""
     return scoring.write_predictions(
-        verdict_per_email(spark, data_dir), fresh_shared_path(spark, "predictions")
+        verdict_per_email(spark, data_dir), kept_path(spark, "predictions", data_dir)
     )
 
 
@@ -324,7 +352,7 @@ def score_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.score_job(
         saved_model(spark, data_dir),
         tables.scoring_records(spark, data_dir),
-        fresh_shared_path(spark, "scores"),
+        kept_path(spark, "scores", data_dir),
     )
 
 
@@ -333,10 +361,10 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     path = fresh_shared_path(spark, "roundtrip")
     records = tables.account_records(spark, data_dir)
     split = training.split_matrix(records)
-    model = forest.fit(split.where("subset = 'train'"), max_depth=QUERY_MAX_DEPTH)
+    model = forest.fit(split.where("subset = 'train'"))
     forest.save(model, path)
     fresh = spark.newSession()
-    reloaded = forest.load(path)
+    reloaded = forest.load(path, fresh)
     batch = tables.scoring_records(spark, data_dir)
     before = scoring.predict_accounts(model, batch).select(
         "account_id", F.col("prediction").alias("prediction_before")

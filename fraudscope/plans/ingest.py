@@ -3,14 +3,15 @@
 ``ingest_feed`` takes the whole feed at once.  ``ingest_incrementally`` takes
 it in windows of arrival time and can be stopped at any moment and restarted:
 
-* window ``k`` writes its records, quarantined lines and the line_ids it
-  handled into folders named ``batch=k``, overwriting any partial earlier
-  attempt, and only then writes the commit marker ``_commits/k``;
-* a restart resumes after the last committed window;
-* a message is handled in the first window holding one of its copies; later
+* batch ``n`` writes its records, quarantined lines and the line_ids it
+  handled into folders named ``batch=n``, overwriting any partial earlier
+  attempt, and only then a commit marker that tells how far arrival was read;
+* a restart reads again from that arrival time on, since more messages may
+  have come in the same moment or in a window that was still filling;
+* a message is handled in the first batch holding one of its copies; later
   copies are dropped by an anti-join against the line_ids handled so far.
 
-The final table is the union of committed windows, each line_id exactly once.
+The final table is the union of committed batches, each line_id exactly once.
 """
 
 from __future__ import annotations
@@ -43,67 +44,44 @@ def ingest_feed(feed: DataFrame, out_dir: str) -> DataFrame:
     return spark.read.parquet(posixpath.join(out_dir, "records"))
 
 
-def _committed(spark, out_dir: str) -> list[int]:
+def progress(spark, out_dir: str) -> tuple[int, int | None]:
+    """Number of committed batches, and the arrival time (microseconds) read so far."""
     names = storage.child_names(spark, posixpath.join(out_dir, "_commits"))
-    return sorted(int(n) for n in names if n.isdigit())
+    marks = [tuple(map(int, name.split("-"))) for name in names if name[:1].isdigit()]
+    return len(marks), max((read_to for _, read_to in marks), default=None)
 
 
-def _window_bounds(feed: DataFrame, window_seconds: int) -> tuple[int, int]:
-    """First and last window numbers covering the feed's arrival times."""
-    micros = window_seconds * 1_000_000
-    row = feed.agg(
-        F.min(F.unix_micros("received_at")).alias("lo"), F.max(F.unix_micros("received_at")).alias("hi")
-    ).first()
-    if row["lo"] is None:
-        return 0, -1
-    return row["lo"] // micros, row["hi"] // micros
+def _committed_rows(spark, out_dir: str, name: str, n_batches: int) -> DataFrame:
+    return spark.read.parquet(posixpath.join(out_dir, name)).where(F.col("batch") < n_batches).drop("batch")
 
 
-def ingest_window(feed: DataFrame, out_dir: str, k: int, window_seconds: int) -> None:
-    """Ingests the arrivals of window ``k`` and commits it."""
-    spark = feed.sparkSession
-    micros = window_seconds * 1_000_000
-    arrived = feed.where(
-        (F.unix_micros("received_at") >= k * micros) & (F.unix_micros("received_at") < (k + 1) * micros)
-    )
+def ingest_batch(arrived: DataFrame, out_dir: str, read_to: int) -> None:
+    """Ingests deliveries as the next batch and commits that arrival was read up to ``read_to``."""
+    spark = arrived.sparkSession
+    n, _ = progress(spark, out_dir)
     msgs = feed_source.messages(arrived)
-    done = _committed(spark, out_dir)
-    if done:
-        handled = spark.read.parquet(
-            *[posixpath.join(out_dir, "handled", f"batch={j}") for j in done]
-        )
-        msgs = msgs.join(handled, "line_id", "left_anti")
+    if n:
+        msgs = msgs.join(_committed_rows(spark, out_dir, "handled", n), "line_id", "left_anti")
     classified = feed_source.classify(msgs).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        part = f"batch={k}"
-        feed_source.typed_records(classified).write.mode("overwrite").parquet(
-            posixpath.join(out_dir, "records", part)
-        )
-        feed_source.quarantine(classified).write.mode("overwrite").parquet(
-            posixpath.join(out_dir, "quarantine", part)
-        )
-        classified.select("line_id").write.mode("overwrite").parquet(
-            posixpath.join(out_dir, "handled", part)
-        )
+        for name, rows in (
+            ("records", feed_source.typed_records(classified)),
+            ("quarantine", feed_source.quarantine(classified)),
+            ("handled", classified.select("line_id")),
+        ):
+            rows.write.mode("overwrite").parquet(posixpath.join(out_dir, name, f"batch={n}"))
     finally:
         classified.unpersist()
-    storage.touch(spark, posixpath.join(out_dir, "_commits", str(k)))
+    storage.touch(spark, posixpath.join(out_dir, "_commits", f"{n}-{read_to}"))
 
 
-def committed_table(spark, out_dir: str, name: str) -> DataFrame:
-    """The ``records`` or ``quarantine`` table over all committed windows."""
-    done = _committed(spark, out_dir)
-    if not done:
-        schema = feed_source.typed_records(
-            feed_source.classify(
-                spark.createDataFrame(
-                    [], "line_id bigint, source_file string, line string, sent_at timestamp, "
-                    "received_at timestamp",
-                ).transform(feed_source.messages)
-            )
-        ).schema
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(*[posixpath.join(out_dir, name, f"batch={k}") for k in done])
+def committed_table(feed: DataFrame, out_dir: str, name: str) -> DataFrame:
+    """The ``records`` or ``quarantine`` table over all committed batches."""
+    n, _ = progress(feed.sparkSession, out_dir)
+    if not n:
+        rows = feed_source.classify(feed_source.messages(feed.limit(0)))
+        return feed_source.typed_records(rows) if name == "records" else feed_source.quarantine(rows)
+    return _committed_rows(feed.sparkSession, out_dir, name, n)
 
 
 def ingest_incrementally(
@@ -112,20 +90,21 @@ def ingest_incrementally(
     window_seconds: int = 7 * 86_400,
     max_windows: int | None = None,
 ) -> DataFrame:
-    """Ingests the feed window by window, resuming after the last committed window.
+    """Ingests the feed window by window, going on where the last committed batch ended.
 
     ``max_windows`` stops after that many windows in this run (a planned stop);
-    calling again continues.  Returns the record table of all committed windows.
+    calling again continues.  Returns the record table of all committed batches.
     """
-    spark = feed.sparkSession
-    first, last = _window_bounds(feed, window_seconds)
-    done = set(_committed(spark, out_dir))
-    ran = 0
-    for k in range(first, last + 1):
-        if k in done:
-            continue
-        if max_windows is not None and ran >= max_windows:
-            break
-        ingest_window(feed, out_dir, k, window_seconds)
-        ran += 1
-    return committed_table(spark, out_dir, "records")
+    micros = window_seconds * 1_000_000
+    _, read_to = progress(feed.sparkSession, out_dir)
+    waiting = feed if read_to is None else feed.where(F.col("received_at") >= F.timestamp_micros(F.lit(read_to)))
+    lowest, highest = waiting.agg(*(F.unix_micros(f("received_at")) for f in (F.min, F.max))).first()
+    windows = range(lowest // micros, highest // micros + 1) if lowest is not None else range(0)
+    for k in windows[:max_windows]:
+        end = (k + 1) * micros
+        arrived = waiting.where(
+            (F.col("received_at") >= F.timestamp_micros(F.lit(k * micros))) & (F.col("received_at") < F.timestamp_micros(F.lit(end)))
+        )
+        # A window is complete only once something has arrived after it.
+        ingest_batch(arrived, out_dir, min(end - 1, highest))
+    return committed_table(feed, out_dir, "records")

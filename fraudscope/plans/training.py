@@ -8,6 +8,8 @@ and saves scaling and forest together.
 
 from __future__ import annotations
 
+import logging
+
 import math
 
 from pyspark import StorageLevel
@@ -23,6 +25,8 @@ from fraudscope.operators import verdicts
 from fraudscope.schema import EMAIL, FEATURES, LABEL
 from fraudscope.sources import storage
 
+log = logging.getLogger(__name__)
+
 LEARNING_CURVE_FRACTIONS = [0.1, 0.325, 0.55, 0.775, 1.0]
 
 
@@ -44,6 +48,7 @@ def train_job(records: DataFrame, model_path: str, **forest_args) -> DataFrame:
     Raises ``ValueError`` when the training rows hold a single class.
     """
     spark = records.sparkSession
+    log.info("%d records without email or label are left out of training", left_out_count(records))
     split = split_matrix(records).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         train = split.where(F.col("subset") == "train")
@@ -145,7 +150,7 @@ def learning_curve(
                 subset = training.where(F.col("_rank") < size)
                 model = _plain_forest(n_trees, max_depth, max_bins).fit(
                     subset.withColumn("label", F.col(LABEL).cast("double"))
-                    .repartition(forest.FIT_PARTITIONS, "account_id")
+                    .repartition("account_id")
                     .sortWithinPartitions("account_id")
                 )
                 results.append((frac, size, _accuracy(model, subset), _accuracy(model, validation)))

@@ -107,6 +107,15 @@ def strict_file_read(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return records, rejected
 
 
+def file_acceptance(feed: DataFrame) -> DataFrame:
+    """Per delivered file its messages, blank and malformed lines, records, and whether strict reading accepts it."""
+    counted = classify(messages(feed)).groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("n_messages"),
+        *(F.count_if(F.col("status") == status).alias(name) for name, status in (("n_blank", "blank"), ("n_malformed", "invalid"), ("n_records", "record"))),
+    )
+    return counted.withColumn("accepted", F.col("n_malformed") == 0)
+
+
 def lines_from_files(spark, paths: str | list[str]) -> DataFrame:
     """Delivery rows from JSON Lines files: one row per physical line.
 
