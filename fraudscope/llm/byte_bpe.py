@@ -14,7 +14,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudscope.llm.common import small_slices
@@ -78,8 +78,12 @@ class ByteBPE:
         self.known.update((new[i], ids.tobytes()) for i, ids in zip(rest, replayed))
         return [b"".join(map(self.known.__getitem__, words)) for words in cut]
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+    @cached_property
+    def token_array(self) -> np.ndarray:
+        return np.array(self.tokens, object)
+
+    def decode(self, ids: np.ndarray) -> bytes:
+        return b"".join(self.token_array[ids].tolist())
 
 
 _vocabularies: dict[str, ByteBPE] = {}
@@ -107,30 +111,25 @@ def encode_documents(documents: DataFrame, ranks_path: str) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(encoded, f"doc_id {kind}, token_ids array<int>")
 
 
-def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
-    """Adds to rows of doc_id and token_ids the bytes that the ids stand for, as decoded."""
+def decoded_bytes(token_ids: Column, ranks_path: str) -> Column:
+    """The bytes that each list of ids stands for; a null list gives none."""
 
-    def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("binary")
+    def decode(lists: pa.Array) -> pa.Array:
         vocabulary = vocabulary_at(ranks_path)
-        for batch in small_slices(batches, BATCH_BYTES):
-            lists = batch.column(1)
-            ids, ends = lists.flatten().to_numpy().tolist(), np.cumsum(lists.value_lengths().fill_null(0)).tolist()
-            texts = [vocabulary.decode(ids[start:end]) for start, end in zip([0, *ends], ends)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], ["doc_id", "token_ids", "decoded"])
+        ids, ends = lists.flatten().to_numpy(), np.cumsum(lists.value_lengths().fill_null(0)).tolist()
+        return pa.array([vocabulary.decode(ids[start:end]) for start, end in zip([0, *ends], ends)], pa.binary())
 
-    encoded = encoded.select("doc_id", "token_ids")
-    kind = encoded.schema["doc_id"].dataType.simpleString()
-    return encoded.mapInArrow(decoded, f"doc_id {kind}, token_ids array<int>, decoded binary")
+    return decode(token_ids)
 
 
 def document_token_digests(spark, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Number and digest of every document's token ids, and the digest of what they decode to."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
-    both = decode_documents(encode_documents(documents, path), path)
-    return both.select(
+    return encode_documents(documents, path).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.sha2(decoded_bytes(F.col("token_ids"), path), 256).alias("decoded_sha256"),
     )

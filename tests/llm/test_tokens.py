@@ -9,9 +9,10 @@ import zlib
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from fraudscope.llm.byte_bpe import WORDS, ByteBPE, decode_documents, encode_documents
+from fraudscope.llm.byte_bpe import WORDS, ByteBPE, decoded_bytes, encode_documents
 from fraudscope.llm.packing import WordTokenizer, best_fit, pack, token_pieces
 
 FOLDER = os.environ.get("TOKENIZER_DIR")
@@ -35,7 +36,7 @@ def test_merge_replay_gives_the_ids_of_tiktoken():
     texts = ODD + scrambled("abcdeinst er", 500) + scrambled("aab", 100)
     for text, encoded in zip(texts, own.encode(texts)):
         assert ids_of(encoded) == library.encode_ordinary(text)
-        assert own.decode(ids_of(encoded)) == text.encode()
+        assert own.decode(np.frombuffer(encoded, np.int32)) == text.encode()
 
 
 def test_word_tokenizer_gives_the_ids_of_its_library():
@@ -51,7 +52,7 @@ def test_documents_decode_to_their_texts(spark):
     path = os.path.join(FOLDER, "byte_bpe_50k.tiktoken")
     texts = [*ODD, None, ODD[3]]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    found = {r.doc_id: r for r in decode_documents(encode_documents(rows, path), path).collect()}
+    found = {r.doc_id: r for r in encode_documents(rows, path).withColumn("decoded", decoded_bytes(F.col("token_ids"), path)).collect()}
     assert {i: bytes(r.decoded) for i, r in found.items()} == {i: (t or "").encode() for i, t in enumerate(texts)}
     assert encode_documents(rows.limit(0), path).count() == 0
 
