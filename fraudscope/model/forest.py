@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from fraudscope.model.prepare import scaler_stage, scaling_stats
 from fraudscope.schema import FEATURES, LABEL
+from fraudscope.sources import storage
 
 N_TREES = 100
 SEED = 42
@@ -26,6 +27,7 @@ FEATURES_PER_SPLIT = 4
 #: Deep enough for these features; deeper trees take much longer and score no better.
 MAX_DEPTH = 12
 MAX_BINS = 32
+SCALED = "scaled_"
 #: Training rows in one task; the number of partitions follows from it, so that a fit is repeatable.
 ROWS_PER_PARTITION = 20_000
 
@@ -39,41 +41,34 @@ def _fit_input(train: DataFrame) -> DataFrame:
     )
 
 
-def fit(
-    train: DataFrame,
-    features: list[str] = FEATURES,
-    n_trees: int = N_TREES,
-    max_depth: int = MAX_DEPTH,
-    max_bins: int = MAX_BINS,
-    seed: int = SEED,
-    require_two_classes: bool = True,
-) -> PipelineModel:
-    """Learns scaling on ``train`` and fits the forest on the scaled features.
+def classifier(n_trees: int = N_TREES, max_depth: int = MAX_DEPTH, max_bins: int = MAX_BINS, seed: int = SEED) -> RandomForestClassifier:
+    """The unfitted random forest."""
+    return RandomForestClassifier(
+        numTrees=n_trees,
+        maxDepth=max_depth,
+        maxBins=max_bins,
+        impurity="gini",
+        bootstrap=True,
+        subsamplingRate=1.0,
+        featureSubsetStrategy=str(FEATURES_PER_SPLIT),
+        seed=seed,
+    )
+
+
+def fit(train: DataFrame, estimator=None, features: list[str] = FEATURES, **forest_args) -> PipelineModel:
+    """Learns scaling on ``train`` and fits the forest (or another ``estimator``) on the scaled features.
 
     ``train`` holds account_id, the 0/1 label and the feature columns.
     """
     data = _fit_input(train).cache()
     try:
-        if require_two_classes:
-            n_classes = data.select("label").distinct().count()
-            if n_classes < 2:
-                raise ValueError("the training set holds only one class; a classifier needs both")
-        stats = scaling_stats(data, features)
+        n_classes = data.select("label").distinct().count()
+        if n_classes < 2:
+            raise ValueError("the training set holds only one class; a classifier needs both")
         stages = [
-            scaler_stage(stats, keep=["account_id", "label"]),
-            VectorAssembler(inputCols=features, outputCol="features"),
-            RandomForestClassifier(
-                labelCol="label",
-                featuresCol="features",
-                numTrees=n_trees,
-                maxDepth=max_depth,
-                maxBins=max_bins,
-                impurity="gini",
-                bootstrap=True,
-                subsamplingRate=1.0,
-                featureSubsetStrategy=str(FEATURES_PER_SPLIT),
-                seed=seed,
-            ),
+            scaler_stage(scaling_stats(data, features), SCALED),
+            VectorAssembler(inputCols=[SCALED + c for c in features], outputCol="features"),
+            estimator or classifier(**forest_args),
         ]
         return Pipeline(stages=stages).fit(data)
     finally:
@@ -81,32 +76,32 @@ def fit(
 
 
 def predict(model: PipelineModel, matrix: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """``keep`` columns, the mean class-1 tree probability and the predicted class.
-
-    Scaling inside the model only passes account_id and the label through, so
-    other columns are joined back on account_id.
-    """
-    keep = keep or ["account_id"]
-    inputs = matrix.withColumn(
-        "label", F.col(LABEL).cast("double") if LABEL in matrix.columns else F.lit(None).cast("double")
-    )
-    scored = model.transform(inputs).select(
-        "account_id", vector_to_array("probability")[1].alias("probability")
-    )
-    scored = scored.withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
-    extra = [c for c in keep if c != "account_id"]
-    if extra:
-        scored = matrix.select("account_id", *extra).join(scored, "account_id")
-    return scored.select(*keep, "probability", "prediction")
+    """``keep`` columns, the probability of class 1 and the predicted class."""
+    scored = model.transform(matrix).withColumn("probability", vector_to_array("probability")[1])
+    return scored.select(*(keep or ["account_id"]), "probability", (F.col("probability") > 0.5).cast("int").alias("prediction"))
 
 
 def forest_of(model: PipelineModel):
     return model.stages[-1]
 
 
-def save(model: PipelineModel, path: str) -> None:
-    """Saves scaling, assembly and forest together, replacing an earlier model."""
+def save(model: PipelineModel, root: str) -> str:
+    """Saves scaling, assembly and model together as the newest version under ``root``; returns its path.
+
+    An earlier version stays in force until the new one is complete.
+    """
+    spark = SparkSession.active()
+    version = max(storage.committed_versions(spark, root), default=0) + 1
+    path = storage.version_path(root, version)
     model.write().overwrite().save(path)
+    storage.commit_version(spark, root, version)
+    return path
+
+
+def saved_path(spark: SparkSession, root: str) -> str | None:
+    """Where the newest complete version under ``root`` lies, if there is one."""
+    versions = storage.committed_versions(spark, root)
+    return storage.version_path(root, max(versions)) if versions else None
 
 
 def load(path: str, session: SparkSession | None = None) -> PipelineModel:

@@ -37,25 +37,25 @@ def scaling_stats(matrix: DataFrame, columns: list[str] = FEATURES) -> dict[str,
     return {c: (row[f"m_{c}"] or 0.0, row[f"s_{c}"] or 0.0) for c in columns}
 
 
-def scaler_stage(stats: dict[str, tuple[float, float]], keep: list[str]) -> SQLTransformer:
-    """A pipeline stage applying frozen z-scores: (x - mean) / sd, with sd 0 treated as 1.
+def _z_scores(stats: dict[str, tuple[float, float]], prefix: str = "") -> list[str]:
+    return [
+        f"(CAST(`{c}` AS DOUBLE) - {float(mean)!r}D) / {float(sd if sd else 1.0)!r}D AS `{prefix}{c}`"
+        for c, (mean, sd) in stats.items()
+    ]
+
+
+def scaler_stage(stats: dict[str, tuple[float, float]], prefix: str) -> SQLTransformer:
+    """A pipeline stage that adds frozen z-scores, (x - mean) / sd with sd 0 treated as 1, as ``prefix`` columns.
 
     Being a SQL statement with literal constants, it is saved and loaded with
     the model, so scoring always uses the training statistics.
     """
-    parts = [f"`{k}`" for k in keep]
-    for c, (mean, sd) in stats.items():
-        parts.append(
-            f"(CAST(`{c}` AS DOUBLE) - {float(mean)!r}D) / {float(sd if sd else 1.0)!r}D AS `{c}`"
-        )
-    return SQLTransformer(statement=f"SELECT {', '.join(parts)} FROM __THIS__")
+    return SQLTransformer(statement=f"SELECT *, {', '.join(_z_scores(stats, prefix))} FROM __THIS__")
 
 
 def standardize(matrix: DataFrame, columns: list[str] = FEATURES) -> DataFrame:
     """account_id, the unscaled label and the z-scored features (statistics over all rows)."""
-    keep = ["account_id", LABEL]
-    stage = scaler_stage(scaling_stats(matrix, columns), keep)
-    return stage.transform(matrix.select(*keep, *columns))
+    return matrix.selectExpr("account_id", LABEL, *_z_scores(scaling_stats(matrix, columns)))
 
 
 def separate_xy(matrix: DataFrame, columns: list[str] = FEATURES) -> DataFrame:
@@ -67,9 +67,11 @@ def separate_xy(matrix: DataFrame, columns: list[str] = FEATURES) -> DataFrame:
     )
 
 
-def exact_rank(df: DataFrame, order: list[str], group: str | list[str] | None = None) -> DataFrame:
+def exact_rank(df: DataFrame, order: list[str], group: str | list[str] | None = None, weight: str | None = None) -> DataFrame:
     """Adds ``_rank``: the row's 0-based position by ``order`` (within ``group``).
 
+    If a row stands for several, ``weight`` names the column that says how many.
+
     ``order`` must be unique within a group.  The range partitioning is
     checkpointed so that counting and ranking see the same partitions.
     """
@@ -82,13 +84,14 @@ def exact_rank(df: DataFrame, order: list[str], group: str | list[str] | None =
         .withColumn("_part", F.spark_partition_id())
         .checkpoint()
     )
-    counts = ranged.groupBy("_part", *gcols).agg(F.count(F.lit(1)).alias("_n"))
+    size = F.col(weight) if weight else F.lit(1)
+    counts = ranged.groupBy("_part", *gcols).agg(F.sum(size).alias("_n"))
     spec = Window.partitionBy(*gcols).orderBy("_part") if gcols else Window.orderBy("_part")
     # ``counts`` has one row per partition and group, so this window is tiny.
     before = spec.rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    local = Window.partitionBy("_part", *gcols).orderBy(*order)
-    ranked = ranged.withColumn("_local", F.row_number().over(local) - 1)
+    local = Window.partitionBy("_part", *gcols).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = ranged.withColumn("_local", F.sum(size).over(local) - size)
     # One offset per (partition, group): bounded by the partition count, so broadcast.
     return (
         ranked.join(F.broadcast(offsets), ["_part", *gcols])
@@ -109,14 +112,15 @@ def train_test_split(
 
     The draw is a seeded hash of account_id, so it does not depend on how the
     input is partitioned or ordered; it is neither stratified nor grouped by email.
+    Only the keys are ranked: the last one drawn tells for every row where it belongs.
     """
     rows = labelled(matrix).withColumn("_key", split_key(seed))
-    n = rows.count()
-    n_test = math.ceil(test_fraction * n)
-    ranked = exact_rank(rows, ["_key", "account_id"])
-    return ranked.withColumn(
-        "subset", F.when(F.col("_rank") < n_test, F.lit("test")).otherwise(F.lit("train"))
-    ).drop("_key", "_rank")
+    ensure_checkpoint_dir(matrix.sparkSession)
+    keys = rows.select("_key").checkpoint()
+    n_test = math.ceil(test_fraction * keys.count())
+    last = exact_rank(keys, ["_key"]).where(F.col("_rank") == n_test - 1).first()
+    in_test = F.col("_key") <= F.lit(last["_key"] if last else "")
+    return rows.withColumn("subset", F.when(in_test, F.lit("test")).otherwise(F.lit("train"))).drop("_key")
 
 
 def stratified_folds(matrix: DataFrame, n_folds: int = 3) -> DataFrame:

@@ -2,9 +2,8 @@
 
 Everything is an aggregation.  Exact quartiles avoid Spark's ``percentile``
 aggregate, which holds every distinct value of a group in one buffer: the
-values are instead ranked with a range-partitioned sort and only the two
-neighbours of each quartile position are read back.  The ``approx_`` variants
-use ``percentile_approx`` (a mergeable sketch) for very large inputs.
+values are instead counted, and the distinct ones ranked with a
+range-partitioned sort.  The ``approx_`` variants use ``percentile_approx`` (a mergeable sketch) for very large inputs.
 """
 
 from __future__ import annotations
@@ -130,72 +129,80 @@ def _long(df: DataFrame, columns: list[str], ids: list[str]) -> DataFrame:
     )
 
 
-def exact_quantiles(long: DataFrame, group: list[str], qs: dict[str, float]) -> DataFrame:
-    """Linearly interpolated quantiles of ``value`` per group, NULLs left out.
+def ranked_values(long: DataFrame, group: list[str]) -> DataFrame:
+    """One row per distinct ``value`` of each group: ``n`` rows hold it, ``_rank`` rows hold less.
+
+    Equal values are counted before they are sorted, so a value that most rows
+    share weighs no more than any other.  NULLs are left out.
+    """
+    counts = long.where(F.col("value").isNotNull()).groupBy(*group, "value").agg(F.count(F.lit(1)).alias("n"))
+    return exact_rank(counts, ["value"], group=group, weight="n")
+
+
+def exact_statistics(ranked: DataFrame, group: list[str], qs: dict[str, float]) -> DataFrame:
+    """count, mean, sample std, min, max and linearly interpolated quantiles of each group.
 
     For fraction q over the sorted values v[0..n-1]: h = q (n - 1), result
     v[floor h] + (h - floor h)(v[floor h + 1] - v[floor h]).
     """
-    values = long.where(F.col("value").isNotNull())
-    sizes = values.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
-    ranked = exact_rank(values, ["value"], group=group)
-    targets = sizes.select(
-        *group,
-        F.explode(
-            F.array(*[F.struct(F.lit(k).alias("q"), (F.lit(q) * (F.col("_n") - 1)).alias("h"))
-                      for k, q in qs.items()])
-        ).alias("t"),
-    ).select(*group, "t.q", "t.h", F.floor("t.h").cast("bigint").alias("lo"))
-    needed = targets.select(*group, "q", "h", "lo", F.explode(F.array("lo", F.col("lo") + 1)).alias("_rank"))
-    # A handful of positions per group: the join reads back two values per quantile.
-    picked = ranked.join(needed, [*group, "_rank"]).groupBy(*group, "q").agg(
-        F.first("h").alias("h"),
-        F.first("lo").alias("lo"),
-        F.max_by("value", F.col("_rank") == F.col("lo")).alias("v_lo"),
-        F.max_by("value", F.col("_rank") != F.col("lo")).alias("v_hi"),
-        F.count(F.lit(1)).alias("_k"),
+    n, value = F.col("n"), F.col("value")
+    totals = ranked.groupBy(*group).agg(
+        F.sum("n").alias("count"), (F.sum(value * n) / F.sum("n")).alias("mean"), F.min("value").alias("min"), F.max("value").alias("max")
     )
-    interpolated = F.when(F.col("_k") == 1, F.col("v_lo")).otherwise(
-        F.col("v_lo") + (F.col("h") - F.col("lo")) * (F.col("v_hi") - F.col("v_lo"))
+
+    def at(position: Column) -> Column:
+        return F.min(F.when(F.col("_rank") + n > position, value))
+
+    places = {name: F.lit(q) * (F.col("count") - 1) for name, q in qs.items()}
+    # ``totals`` has one row per group.
+    found = ranked.join(F.broadcast(totals), group).groupBy(*group, "count", "mean", "min", "max").agg(
+        F.sum(n * (value - F.col("mean")) * (value - F.col("mean"))).alias("_squares"),
+        *[at(F.floor(h)).alias(f"_{name}") for name, h in places.items()],
+        *[at(F.floor(h) + 1).alias(f"_next_{name}") for name, h in places.items()],
+    )
+    return found.select(
+        *group,
+        "count",
+        "mean",
+        F.sqrt(F.try_divide("_squares", F.col("count") - 1)).alias("std"),
+        "min",
+        "max",
+        *[
+            (F.col(f"_{name}") + (h - F.floor(h)) * (F.coalesce(f"_next_{name}", f"_{name}") - F.col(f"_{name}"))).alias(name)
+            for name, h in places.items()
+        ],
     )
-    return picked.groupBy(*group).pivot("q", list(qs)).agg(F.first(interpolated))
 
 
-def approx_quantiles(long: DataFrame, group: list[str], qs: dict[str, float]) -> DataFrame:
-    """Sketch quantiles of ``value`` per group: each a value of the column, rank error 1/accuracy."""
-    arr = F.percentile_approx("value", list(qs.values()), APPROX_ACCURACY)
+def approx_statistics(long: DataFrame, group: list[str], qs: dict[str, float]) -> DataFrame:
+    """As ``exact_statistics`` with sketch quantiles: each a value of the column, rank error 1/accuracy."""
     return (
         long.where(F.col("value").isNotNull())
         .groupBy(*group)
-        .agg(arr.alias("_q"))
-        .select(*group, *[F.col("_q")[i].alias(k) for i, k in enumerate(qs)])
+        .agg(
+            F.count("value").alias("count"),
+            F.avg("value").alias("mean"),
+            F.stddev_samp("value").alias("std"),
+            F.min("value").alias("min"),
+            F.max("value").alias("max"),
+            F.percentile_approx("value", list(qs.values()), APPROX_ACCURACY).alias("_q"),
+        )
+        .select(*group, "count", "mean", "std", "min", "max", *[F.col("_q")[i].alias(k) for i, k in enumerate(qs)])
     )
 
 
-def _describe(matrix: DataFrame, quantiles) -> DataFrame:
-    rows = labelled(matrix)
-    long = _long(rows, DESCRIBED, ["account_id"])
-    moments = long.groupBy("column_name").agg(
-        F.count("value").alias("count"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
-    )
-    qs = quantiles(long, ["column_name"], QUARTILES)
-    return moments.join(qs, "column_name").select(
-        "column_name", "count", "mean", "std", "min", "p25", "p50", "p75", "max"
-    )
+DESCRIPTION = ["column_name", "count", "mean", "std", "min", *QUARTILES, "max"]
 
 
 def describe_features(matrix: DataFrame) -> DataFrame:
     """count, mean, sample std, min, interpolated quartiles and max of label and features."""
-    return _describe(matrix, exact_quantiles)
+    ranked = ranked_values(_long(labelled(matrix), DESCRIBED, []), ["column_name"])
+    return exact_statistics(ranked, ["column_name"], QUARTILES).select(DESCRIPTION)
 
 
 def approx_describe_features(matrix: DataFrame) -> DataFrame:
     """As ``describe_features`` with sketch quartiles, for very large inputs."""
-    return _describe(matrix, approx_quantiles)
+    return approx_statistics(_long(labelled(matrix), DESCRIBED, []), ["column_name"], QUARTILES).select(DESCRIPTION)
 
 
 def correlation_matrix(matrix: DataFrame, columns: list[str] = DESCRIBED) -> DataFrame:
@@ -235,42 +242,38 @@ def class_means(matrix: DataFrame) -> DataFrame:
     )
 
 
-def _box_stats(matrix: DataFrame, quantiles) -> DataFrame:
+BOX_KEYS = [LABEL, "feature"]
+BOX_QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+
+
+def _box_values(matrix: DataFrame) -> DataFrame:
     rows = labelled(matrix).withColumn(LABEL, F.col(LABEL).cast("int"))
-    long = _long(rows, BOX_FEATURES, [LABEL]).withColumnRenamed("column_name", "feature")
-    qs = quantiles(long, [LABEL, "feature"], {"q1": 0.25, "median": 0.5, "q3": 0.75})
-    fences = qs.withColumns(
-        {
-            "_lo": F.col("q1") - 1.5 * (F.col("q3") - F.col("q1")),
-            "_hi": F.col("q3") + 1.5 * (F.col("q3") - F.col("q1")),
-        }
-    )
+    return _long(rows, BOX_FEATURES, [LABEL]).withColumnRenamed("column_name", "feature")
+
+
+def _boxes(values: DataFrame, quartiles: DataFrame) -> DataFrame:
+    """Whiskers and outliers of ``values`` (each held by ``n`` rows) around the given quartiles."""
+    reach = 1.5 * (F.col("q3") - F.col("q1"))
+    low, high = F.col("value") < F.col("q1") - reach, F.col("value") > F.col("q3") + reach
     # At most two labels times eight features: a bounded table, safe to broadcast.
-    joined = long.join(F.broadcast(fences), [LABEL, "feature"])
-    whiskers = joined.groupBy(LABEL, "feature").agg(
-        F.min(F.when(F.col("value") >= F.col("_lo"), F.col("value"))).alias("lower_whisker"),
-        F.max(F.when(F.col("value") <= F.col("_hi"), F.col("value"))).alias("upper_whisker"),
-    )
-    outliers = joined.join(whiskers, [LABEL, "feature"]).groupBy(LABEL, "feature").agg(
-        F.count_if(
-            (F.col("value") < F.col("lower_whisker")) | (F.col("value") > F.col("upper_whisker"))
-        ).alias("n_outliers")
-    )
-    return (
-        qs.join(whiskers, [LABEL, "feature"])
-        .join(outliers, [LABEL, "feature"])
-        .select(LABEL, "feature", "q1", "median", "q3", "lower_whisker", "upper_whisker", "n_outliers")
+    joined = values.join(F.broadcast(quartiles.select(*BOX_KEYS, *BOX_QUARTILES)), BOX_KEYS)
+    return joined.groupBy(*BOX_KEYS, *BOX_QUARTILES).agg(
+        F.min(F.when(~low, F.col("value"))).alias("lower_whisker"),
+        F.max(F.when(~high, F.col("value"))).alias("upper_whisker"),
+        F.sum(F.when(low | high, F.col("n")).otherwise(0)).alias("n_outliers"),
     )
 
 
 def class_box_stats(matrix: DataFrame) -> DataFrame:
     """Quartiles, 1.5 IQR whiskers and outlier counts of eight features per label."""
-    return _box_stats(matrix, exact_quantiles)
+    ranked = ranked_values(_box_values(matrix), BOX_KEYS)
+    return _boxes(ranked, exact_statistics(ranked, BOX_KEYS, BOX_QUARTILES))
 
 
 def approx_class_box_stats(matrix: DataFrame) -> DataFrame:
-    """As ``class_box_stats`` with sketch quartiles; whiskers and outliers stay exact."""
-    return _box_stats(matrix, approx_quantiles)
+    """As ``class_box_stats`` with sketch quartiles; whiskers and outliers are exact for them."""
+    values = _box_values(matrix)
+    return _boxes(values.withColumn("n", F.lit(1)), approx_statistics(values, BOX_KEYS, BOX_QUARTILES))
 
 
 def batch_feature_comparison(training: DataFrame, scoring: DataFrame) -> DataFrame:

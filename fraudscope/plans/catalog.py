@@ -9,6 +9,7 @@ operators, which hold the logic and take DataFrames.
 from __future__ import annotations
 
 import hashlib
+import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from fraudscope.model import forest, prepare
 from fraudscope.plans import ingest, scoring, training, verdict_store
 from fraudscope.schema import FEATURES
 from fraudscope.session import fresh_shared_path, shared_path
-from fraudscope.sources import feed, tables
+from fraudscope.sources import feed, storage, tables
 
 
 def flatten_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -280,25 +281,33 @@ def kept_path(spark: SparkSession, name: str, data_dir: str) -> str:
     return shared_path(spark, name, hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16])
 
 
-def model_path(spark: SparkSession, data_dir: str) -> str:
-    """Where the model trained on ``data_dir`` is kept."""
-    return kept_path(spark, "models", data_dir)
+def model_root(spark: SparkSession, data_dir: str, name: str = "models") -> str:
+    """Where models trained on the account records of ``data_dir`` are kept.
+
+    The folder belongs to this very state of the table: once the table is
+    written anew, no earlier model is found, and none meets a split that it was not trained for.
+    """
+    state = storage.identity(spark, tables.table_path(data_dir, "account_records"))
+    return kept_path(spark, name, f"{data_dir.rstrip('/')}#{state}")
 
 
 def train_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trains on the labelled records and saves the model with its scaling."""
     return training.train_job(
         tables.account_records(spark, data_dir),
-        model_path(spark, data_dir),
+        model_root(spark, data_dir),
     )
 
 
 def saved_model(spark: SparkSession, data_dir: str):
     """The model saved by ``train_job`` for ``data_dir``, training it first if needed."""
-    path = model_path(spark, data_dir)
-    if not training.is_saved(spark, path):
-        train_job(spark, data_dir)
-    return forest.load(path)
+    return forest.load(saved_model_path(spark, data_dir))
+
+
+def saved_model_path(spark: SparkSession, data_dir: str) -> str:
+    """The newest version of the model for ``data_dir``, training it first if needed."""
+    root = model_root(spark, data_dir)
+    return forest.saved_path(spark, root) or train_job(spark, data_dir).first()["model_path"]
 
 
 def train_forest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -356,13 +365,33 @@ def score_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def scoring_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores the new batch, merges it into the current verdict table and shows each email before and after."""
+    root = fresh_shared_path(spark, "verdicts")
+    verdict_store.merge_batch(tables.prior_verdicts(spark, data_dir), root)
+    path = saved_model_path(spark, data_dir)
+    return scoring.scoring_run(
+        forest.load(path), tables.scoring_records(spark, data_dir), root, kept_path(spark, "scores", data_dir), posixpath.basename(path)
+    )
+
+
+def select_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compares model types and settings by cross-validation and saves the best."""
+    return training.select_model(tables.account_records(spark, data_dir), model_root(spark, data_dir, "selected-models"))
+
+
+def fraud_threshold_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Caught and missed fraud at each probability threshold."""
+    return training.fraud_threshold_report(tables.account_records(spark, data_dir))
+
+
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions of a freshly trained model and of its saved-and-reloaded copy."""
-    path = fresh_shared_path(spark, "roundtrip")
+    root = fresh_shared_path(spark, "roundtrip")
     records = tables.account_records(spark, data_dir)
     split = training.split_matrix(records)
     model = forest.fit(split.where("subset = 'train'"))
-    forest.save(model, path)
+    path = forest.save(model, root)
     fresh = spark.newSession()
     reloaded = forest.load(path, fresh)
     batch = tables.scoring_records(spark, data_dir)

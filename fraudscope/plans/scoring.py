@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fraudscope.functions.columns import verdict_text
 from fraudscope.model import forest
 from fraudscope.operators import features as feats
+from fraudscope.plans import verdict_store
 from fraudscope.schema import EMAIL
 
 VERDICT_SCHEMA = "customerEmail string, verdict string"
@@ -51,3 +52,22 @@ def score_job(model, records: DataFrame, out_dir: str) -> DataFrame:
     """Scores a batch with ``model`` and writes one verdict per email to ``out_dir``."""
     verdicts = verdict_per_email(label_predictions(predict_accounts(model, records)))
     return write_predictions(verdicts, out_dir)
+
+
+def scoring_run(model, records: DataFrame, table_root: str, out_dir: str, model_name: str) -> DataFrame:
+    """Scores a batch, merges its verdicts into the stored current table and compares before and after.
+
+    The run counts as newer than every run in the table.  Returns customerEmail,
+    previous_verdict (NULL for a new email), verdict and in_batch for each email.
+    """
+    spark = records.sparkSession
+    before = verdict_store.read_current(spark, table_root)
+    latest = before.agg(F.max("scored_at")).first()[0]
+    now = F.current_timestamp() if latest is None else F.greatest(F.current_timestamp(), F.lit(latest) + F.expr("INTERVAL 1 SECOND"))
+    scored_at = F.lit(spark.range(1).select(now).first()[0])
+    run = score_job(model, records, out_dir).select("*", F.lit(model_name).alias("model_name"), scored_at.alias("scored_at"))
+    verdict_store.merge_batch(run, table_root)
+    after = verdict_store.read_current(spark, table_root)
+    return after.join(before.select(EMAIL, F.col("verdict").alias("previous_verdict")), EMAIL, "left").select(
+        EMAIL, "previous_verdict", "verdict", (F.col("scored_at") == scored_at).alias("in_batch")
+    )

@@ -9,25 +9,32 @@ and saves scaling and forest together.
 from __future__ import annotations
 
 import logging
-
 import math
+from multiprocessing.pool import ThreadPool
 
-from pyspark import StorageLevel
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier, LogisticRegression, MultilayerPerceptronClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fraudscope.functions.columns import ratio_or_zero
 from fraudscope.model import forest, prepare
 from fraudscope.operators import features as feats
 from fraudscope.operators import verdicts
 from fraudscope.schema import EMAIL, FEATURES, LABEL
-from fraudscope.sources import storage
 
 log = logging.getLogger(__name__)
 
 LEARNING_CURVE_FRACTIONS = [0.1, 0.325, 0.55, 0.775, 1.0]
+#: Models fitted side by side; each fit is a chain of short jobs that alone leaves machines idle.
+PARALLEL_FITS = 4
+
+
+def _side_by_side(spark: SparkSession, work, items: list) -> list:
+    with ThreadPool(PARALLEL_FITS) as pool:
+        return pool.map(inheritable_thread_target(spark)(work), items, chunksize=1)
 
 
 def split_matrix(records: DataFrame) -> DataFrame:
@@ -42,7 +49,7 @@ def left_out_count(records: DataFrame) -> int:
 
 
 def train_job(records: DataFrame, model_path: str, **forest_args) -> DataFrame:
-    """Trains, evaluates on the holdout and saves the model under ``model_path``.
+    """Trains, evaluates on the holdout and saves the model as a new version under ``model_path``.
 
     Returns one row: n_train, n_test, test_accuracy, majority_accuracy, model_path.
     Raises ``ValueError`` when the training rows hold a single class.
@@ -54,8 +61,7 @@ def train_job(records: DataFrame, model_path: str, **forest_args) -> DataFrame:
         train = split.where(F.col("subset") == "train")
         test = split.where(F.col("subset") == "test")
         model = forest.fit(train, **forest_args)
-        forest.save(model, model_path)
-        storage.touch(spark, model_path.rstrip("/") + "_COMMITTED")
+        model_path = forest.save(model, model_path)
         scored = forest.predict(model, test, keep=["account_id", LABEL])
         metrics = scored.agg(
             F.count(F.lit(1)).alias("n_test"),
@@ -77,10 +83,6 @@ def _materialize(spark: SparkSession, metrics: DataFrame, n_train: int, model_pa
     )
 
 
-def is_saved(spark: SparkSession, model_path: str) -> bool:
-    return storage.exists(spark, model_path.rstrip("/") + "_COMMITTED")
-
-
 def holdout_pairs(records: DataFrame, model) -> DataFrame:
     """(label, predicted) of the holdout accounts under ``model``."""
     split = split_matrix(records)
@@ -138,25 +140,25 @@ def learning_curve(
     folded = prepare.stratified_folds(scaled, n_folds).persist(StorageLevel.MEMORY_AND_DISK)
     sizes = {r["fold"]: r["n"] for r in folded.groupBy("fold").agg(F.count(F.lit(1)).alias("n")).collect()}
     m = sum(sizes.values()) - sizes.get(0, 0)
-    results = []
+    plan = [(f, frac, math.floor(frac * m)) for f in range(n_folds) for frac in fractions]
+    trainings = [
+        prepare.exact_rank(folded.where(F.col("fold") != f).drop("fold", "_rank"), ["account_id"]).persist(StorageLevel.MEMORY_AND_DISK)
+        for f in range(n_folds)
+    ]
+
+    def accuracies(step: tuple[int, float, int]) -> tuple[float, int, float, float]:
+        f, frac, size = step
+        subset = trainings[f].where(F.col("_rank") < size)
+        model = _plain_forest(n_trees, max_depth, max_bins).fit(
+            subset.withColumn("label", F.col(LABEL).cast("double")).repartition("account_id").sortWithinPartitions("account_id")
+        )
+        return frac, size, _accuracy(model, subset), _accuracy(model, folded.where(F.col("fold") == f))
+
     try:
-        for f in range(n_folds):
-            training = prepare.exact_rank(
-                folded.where(F.col("fold") != f).drop("fold"), ["account_id"]
-            ).persist(StorageLevel.MEMORY_AND_DISK)
-            validation = folded.where(F.col("fold") == f)
-            for frac in fractions:
-                size = math.floor(frac * m)
-                subset = training.where(F.col("_rank") < size)
-                model = _plain_forest(n_trees, max_depth, max_bins).fit(
-                    subset.withColumn("label", F.col(LABEL).cast("double"))
-                    .repartition("account_id")
-                    .sortWithinPartitions("account_id")
-                )
-                results.append((frac, size, _accuracy(model, subset), _accuracy(model, validation)))
-            training.unpersist()
+        results = _side_by_side(spark, accuracies, plan)
     finally:
-        folded.unpersist()
+        for rows in (folded, *trainings):
+            rows.unpersist()
     rows = spark.createDataFrame(
         results, "fraction double, train_size bigint, train_acc double, valid_acc double"
     )
@@ -167,23 +169,93 @@ def learning_curve(
 
 
 def _plain_forest(n_trees: int, max_depth: int, max_bins: int) -> Pipeline:
-    return Pipeline(
-        stages=[
-            VectorAssembler(inputCols=FEATURES, outputCol="features"),
-            RandomForestClassifier(
-                labelCol="label",
-                numTrees=n_trees,
-                maxDepth=max_depth,
-                maxBins=max_bins,
-                impurity="gini",
-                bootstrap=True,
-                featureSubsetStrategy=str(forest.FEATURES_PER_SPLIT),
-                seed=forest.SEED,
-            ),
-        ]
-    )
+    return Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), forest.classifier(n_trees, max_depth, max_bins)])
 
 
 def _accuracy(model, rows: DataFrame) -> float:
     out = model.transform(rows.withColumn("label", F.col(LABEL).cast("double")))
     return out.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
+
+
+def candidates() -> dict[tuple[str, str], object]:
+    """The models that ``select_model`` compares, by type and settings."""
+    width = len(FEATURES)
+    return {
+        ("random_forest", f"trees={forest.N_TREES} depth={forest.MAX_DEPTH}"): forest.classifier(),
+        ("random_forest", f"trees={forest.N_TREES} depth=5"): forest.classifier(max_depth=5),
+        ("gradient_boosted_trees", "rounds=10 depth=3"): GBTClassifier(maxIter=10, maxDepth=3, seed=forest.SEED),
+        ("gradient_boosted_trees", "rounds=20 depth=2"): GBTClassifier(maxIter=20, maxDepth=2, seed=forest.SEED),
+        ("logistic_regression", "l2=0.01"): LogisticRegression(regParam=0.01),
+        ("logistic_regression", "l2=0.1"): LogisticRegression(regParam=0.1),
+        ("neural_network", "hidden=8"): MultilayerPerceptronClassifier(layers=[width, 8, 2], seed=forest.SEED),
+        ("neural_network", "hidden=16"): MultilayerPerceptronClassifier(layers=[width, 16, 2], seed=forest.SEED),
+    }
+
+
+def _training_folds(records: DataFrame, n_folds: int) -> DataFrame:
+    """The training accounts of the split with their fold; the test accounts play no part."""
+    return prepare.stratified_folds(split_matrix(records).where(F.col("subset") == "train"), n_folds)
+
+
+def select_model(records: DataFrame, model_root: str, n_folds: int = 3) -> DataFrame:
+    """Compares the candidates by cross-validation, then fits, tests and saves the most accurate.
+
+    Returns one row per candidate: model_type, settings, mean_accuracy, mean_recall, chosen.
+    At a tie the candidate listed first is chosen.
+    """
+    spark = records.sparkSession
+    models = candidates()
+    folded = _training_folds(records, n_folds).persist(StorageLevel.MEMORY_AND_DISK)
+    correct = (F.col("prediction") == F.col(LABEL)).cast("double")
+
+    def scores(step: tuple[tuple[str, str], int]) -> tuple[float, float]:
+        candidate, fold = step
+        model = forest.fit(folded.where(F.col("fold") != fold), models[candidate].copy())
+        scored = forest.predict(model, folded.where(F.col("fold") == fold), keep=[LABEL])
+        return tuple(scored.agg(F.avg(correct), F.coalesce(F.avg(F.when(F.col(LABEL) == 1, correct)), F.lit(0.0))).first())
+
+    try:
+        found = _side_by_side(spark, scores, [(c, fold) for c in models for fold in range(n_folds)])
+        means = {
+            c: tuple(sum(column) / n_folds for column in zip(*found[i * n_folds : (i + 1) * n_folds])) for i, c in enumerate(models)
+        }
+        best = max(models, key=lambda c: means[c][0])
+        model = forest.fit(folded, models[best])
+    finally:
+        folded.unpersist()
+    accuracy = verdicts.accuracy(holdout_pairs(records, model)).first()["accuracy"]
+    log.info("chose %s (%s): accuracy %.3f on the test accounts, saved in %s", *best, accuracy, forest.save(model, model_root))
+    return spark.createDataFrame(
+        [(*c, *means[c], c == best) for c in models],
+        "model_type string, settings string, mean_accuracy double, mean_recall double, chosen boolean",
+    )
+
+
+def fraud_threshold_report(records: DataFrame, n_folds: int = 3) -> DataFrame:
+    """Confusion counts, precision and recall at probability thresholds of 5 to 95 percent.
+
+    Each training account is judged by a forest that was fitted on the other folds.
+    """
+    folded = _training_folds(records, n_folds).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        models = _side_by_side(
+            records.sparkSession, lambda fold: forest.fit(folded.where(F.col("fold") != fold)), list(range(n_folds))
+        )
+        scored = None
+        for fold, model in enumerate(models):
+            part = forest.predict(model, folded.where(F.col("fold") == fold), keep=[LABEL])
+            scored = part if scored is None else scored.unionByName(part)
+        thresholds = range(5, 100, 5)
+        flagged = {t: F.col("probability") > t / 100 for t in thresholds}
+        cells = {"tp": (1, True), "fn": (1, False), "fp": (0, True), "tn": (0, False)}
+        counts = scored.agg(
+            *[F.count_if((F.col(LABEL) == y) & (flagged[t] == hit)).alias(f"{name}{t}") for t in thresholds for name, (y, hit) in cells.items()]
+        ).first()
+    finally:
+        folded.unpersist()
+    rows = records.sparkSession.createDataFrame(
+        [(t, *(counts[f"{name}{t}"] for name in cells)) for t in thresholds], "threshold_percent int, tp bigint, fn bigint, fp bigint, tn bigint"
+    )
+    return rows.withColumns(
+        {"precision": ratio_or_zero("tp", F.col("tp") + F.col("fp")), "recall": ratio_or_zero("tp", F.col("tp") + F.col("fn"))}
+    )

@@ -8,8 +8,6 @@ different grouping, leaves the table's rows unchanged.
 
 from __future__ import annotations
 
-import posixpath
-
 from pyspark.sql import DataFrame
 
 from fraudscope.operators.verdicts import VERDICT_COLUMNS, merge_verdicts
@@ -18,28 +16,28 @@ from fraudscope.sources import storage
 VERDICT_SCHEMA = "customerEmail string, verdict string, model_name string, scored_at timestamp"
 
 
-def _committed(spark, root: str) -> list[int]:
-    names = storage.child_names(spark, posixpath.join(root, "_commits"))
-    return sorted(int(n) for n in names if n.isdigit())
-
-
-def read_current(spark, root: str) -> DataFrame:
-    """The latest committed version, or an empty table."""
-    versions = _committed(spark, root)
-    if not versions:
+def read_current(spark, root: str, version: int | None = None) -> DataFrame:
+    """The latest committed version (or the one given), or an empty table."""
+    version = version or max(storage.committed_versions(spark, root), default=0)
+    if not version:
         return spark.createDataFrame([], VERDICT_SCHEMA)
-    return spark.read.parquet(posixpath.join(root, f"v={versions[-1]}")).select(*VERDICT_COLUMNS)
+    return spark.read.parquet(storage.version_path(root, version)).select(*VERDICT_COLUMNS)
+
 
+def merge_batch(batch: DataFrame, root: str, batch_id: int | None = None) -> int:
+    """Merges a batch of verdict rows into the stored table; returns the current version.
 
-def merge_batch(batch: DataFrame, root: str) -> int:
-    """Merges a batch of verdict rows into the stored table; returns the new version."""
+    A numbered batch of a stream is committed with its number, and not merged again after a restart.
+    """
     spark = batch.sparkSession
-    versions = _committed(spark, root)
-    nxt = (versions[-1] + 1) if versions else 1
+    versions = storage.committed_versions(spark, root)
+    latest = max(versions, default=0)
+    if batch_id is not None and any(note and int(note) >= batch_id for note in versions.values()):
+        return latest
     merged = merge_verdicts(read_current(spark, root), batch)
-    merged.write.mode("overwrite").parquet(posixpath.join(root, f"v={nxt}"))
-    storage.touch(spark, posixpath.join(root, "_commits", str(nxt)))
-    return nxt
+    merged.write.mode("overwrite").parquet(storage.version_path(root, latest + 1))
+    storage.commit_version(spark, root, latest + 1, "" if batch_id is None else str(batch_id))
+    return latest + 1
 
 
 def upsert_runs(runs: DataFrame, root: str) -> DataFrame:

@@ -3,6 +3,9 @@ any storage the cluster is configured for (HDFS, object stores, local)."""
 
 from __future__ import annotations
 
+import hashlib
+import posixpath
+
 from pyspark.sql import SparkSession
 
 
@@ -29,3 +32,28 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return [s.getPath().getName() for s in fs.listStatus(p)]
+
+
+def identity(spark: SparkSession, path: str) -> str:
+    """A digest of a table's files (name, size, time), which changes whenever the table is written anew."""
+    fs, p = _fs_path(spark, path)
+    files = sorted((s.getPath().getName(), s.getLen(), s.getModificationTime()) for s in fs.listStatus(p))
+    return hashlib.sha1(repr(files).encode()).hexdigest()[:16]
+
+
+# Folders whose content is replaced as a whole: each version lies in a folder of
+# its own and counts only once its mark is written, so a writer that dies
+# half-way leaves the version before it in force.
+
+def committed_versions(spark: SparkSession, root: str) -> dict[int, str]:
+    """The finished versions under ``root``, oldest first, each with the note it was committed with."""
+    marks = [name.partition("-") for name in child_names(spark, posixpath.join(root, "_commits"))]
+    return dict(sorted((int(version), note) for version, _, note in marks if version.isdigit()))
+
+
+def version_path(root: str, version: int) -> str:
+    return posixpath.join(root, f"v={version}")
+
+
+def commit_version(spark: SparkSession, root: str, version: int, note: str = "") -> None:
+    touch(spark, posixpath.join(root, "_commits", f"{version}-{note}" if note else str(version)))
