@@ -9,7 +9,7 @@ space), *invalid* (quarantined with a reason) or a *record*.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fraudscope.functions.columns import nan_to_null, trim_space
@@ -116,20 +116,36 @@ def file_acceptance(feed: DataFrame) -> DataFrame:
     return counted.withColumn("accepted", F.col("n_malformed") == 0)
 
 
-def lines_from_files(spark, paths: str | list[str]) -> DataFrame:
-    """Delivery rows from JSON Lines files: one row per physical line.
+def lines_from_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of JSON Lines files: line_id, source_file and line.
 
-    ``line_id`` is unique within one read (it is not stable across reads);
-    send and arrival times are the read time.
+    ``line_id`` is (source_file, position in the file from 0).  It is the same in
+    every read, however Spark splits the files, and sorts lines by file name and
+    position.  In a folder partitioned by ``source_file`` that column names the
+    file, elsewhere its path does.
     """
-    now = F.current_timestamp()
-    return spark.read.text(paths).select(
-        F.monotonically_increasing_id().alias("line_id"),
-        F.col("_metadata.file_path").alias("source_file"),
+    read = spark.read.option("lineSep", "\n").text(folder)
+    name = F.col("source_file").cast("string") if "source_file" in read.columns else F.col("_metadata.file_path")
+    lines = read.select(
+        name.alias("source_file"),
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_read"),
         F.col("value").alias("line"),
-        now.alias("sent_at"),
-        now.alias("received_at"),
     )
+    # Numbers rise by one within a block, so a block needs only its first number and the lines before it.
+    blocks = lines.groupBy("_path", "_block").agg(F.min("_read").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = blocks.select("_path", "_block", (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first")).alias("_shift"))
+    return lines.join(shifts, ["_path", "_block"]).select(
+        F.struct("source_file", (F.col("_read") + F.col("_shift")).alias("position")).alias("line_id"), "source_file", "line"
+    )
+
+
+def account_records_from_files(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """(records, malformed lines) of JSON Lines files; a record's account_id is its line_id."""
+    classified = classify(lines_from_files(spark, folder))
+    return typed_records(classified).withColumnRenamed("line_id", "account_id"), quarantine(classified)
 
 
 # Reference SQL (DuckDB) for the parts of ingestion SQL can state: message

@@ -82,11 +82,15 @@ def _write(df: DataFrame, out_dir: str, table: str, batch_id: int) -> None:
 HANDLED_SCHEMA = "line_id bigint, status string, sent_at timestamp, first_received_at timestamp"
 
 
-def _run(stream: DataFrame, handler, checkpoint: str) -> None:
+#: Takes in what has arrived and ends.  With {"processingTime": "1 minute"}, say, a job runs until it is stopped.
+ARRIVED = {"availableNow": True}
+
+
+def _run(stream: DataFrame, handler, checkpoint: str, trigger: dict) -> None:
     query = (
         stream.writeStream.foreachBatch(handler)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**trigger)
         .start()
     )
     query.awaitTermination()
@@ -139,14 +143,14 @@ class FeedIngest:
         return spark.read.parquet(*_batches(spark, posixpath.join(self.out_dir, "records")))
 
 
-def stream_ingest_feed(stream: DataFrame, out_dir: str, checkpoint: str) -> DataFrame:
+def stream_ingest_feed(stream: DataFrame, out_dir: str, checkpoint: str, trigger: dict = ARRIVED) -> DataFrame:
     """Ingests the feed stream into ``out_dir``; returns the record table so far."""
     job = FeedIngest(out_dir)
 
     def handle(rows: DataFrame, batch_id: int) -> None:
         job.ingest(rows, batch_id).unpersist()
 
-    _run(stream, handle, checkpoint)
+    _run(stream, handle, checkpoint, trigger)
     return job.records(stream.sparkSession)
 
 
@@ -161,7 +165,7 @@ def _as_account_records(records: DataFrame) -> DataFrame:
     return records.withColumnRenamed("line_id", "account_id")
 
 
-def stream_email_features(stream: DataFrame, out_dir: str, checkpoint: str) -> DataFrame:
+def stream_email_features(stream: DataFrame, out_dir: str, checkpoint: str, trigger: dict = ARRIVED) -> DataFrame:
     """Keeps per-email pooled features current; returns the feature table.
 
     Each batch adds its first-level pooled values as a partial; the features of
@@ -187,7 +191,7 @@ def stream_email_features(stream: DataFrame, out_dir: str, checkpoint: str) -> D
         finally:
             classified.unpersist()
 
-    _run(stream, handle, checkpoint)
+    _run(stream, handle, checkpoint, trigger)
     return current_email_features(stream.sparkSession, out_dir)
 
 
@@ -211,7 +215,7 @@ def _hour(c: str) -> F.Column:
     return F.timestamp_micros(F.floor(F.unix_micros(c) / HOUR_MICROS).cast("bigint") * HOUR_MICROS)
 
 
-def stream_feed_hourly_counts(stream: DataFrame, out_dir: str, checkpoint: str) -> DataFrame:
+def stream_feed_hourly_counts(stream: DataFrame, out_dir: str, checkpoint: str, trigger: dict = ARRIVED) -> DataFrame:
     """Per hour of sending: deliveries, messages by status and late arrivals."""
     job = FeedIngest(out_dir)
 
@@ -233,7 +237,7 @@ def stream_feed_hourly_counts(stream: DataFrame, out_dir: str, checkpoint: str)
         finally:
             classified.unpersist()
 
-    _run(stream, handle, checkpoint)
+    _run(stream, handle, checkpoint, trigger)
     partials = read_partials(stream.sparkSession, posixpath.join(out_dir, "hourly"), HOURLY_SCHEMA)
     counts = ["n_rows", "n_messages", "n_blank", "n_invalid", "n_records", "n_late"]
     return partials.groupBy("hour").agg(
@@ -242,6 +246,7 @@ def stream_feed_hourly_counts(stream: DataFrame, out_dir: str, checkpoint: str)
 
 
 HOLDERS_SCHEMA = "identifier string, value string, received_at timestamp, line_id bigint"
+ALERTS_SCHEMA = "identifier string, value string, first_line_id bigint, line_id bigint, received_at timestamp"
 
 
 def _two_earliest(holders: DataFrame) -> DataFrame:
@@ -251,9 +256,10 @@ def _two_earliest(holders: DataFrame) -> DataFrame:
     return holders.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= 2).drop("_r")
 
 
-def stream_shared_identifier_alerts(stream: DataFrame, out_dir: str, checkpoint: str) -> DataFrame:
-    """One alert per identifier value, raised by the second message holding it."""
+def stream_shared_identifier_alerts(stream: DataFrame, out_dir: str, checkpoint: str, trigger: dict = ARRIVED) -> DataFrame:
+    """One alert per identifier value, written by the batch that brings its second holder."""
     job = FeedIngest(out_dir)
+    holders_dir = posixpath.join(out_dir, "holders")
 
     def handle(rows: DataFrame, batch_id: int) -> None:
         classified = job.ingest(rows, batch_id)
@@ -271,31 +277,38 @@ def stream_shared_identifier_alerts(stream: DataFrame, out_dir: str, checkpoint:
             _write(_two_earliest(holders), out_dir, "holders", batch_id)
         finally:
             classified.unpersist()
+        spark = rows.sparkSession
+        fresh = spark.read.schema(HOLDERS_SCHEMA).parquet(posixpath.join(holders_dir, f"batch={batch_id}"))
+        known = read_partials(spark, holders_dir, HOLDERS_SCHEMA, below=batch_id).join(
+            fresh.select("identifier", "value").distinct(), ["identifier", "value"], "left_semi"
+        )
+        _write(_new_alerts(known, fresh), out_dir, "alerts", batch_id)
 
-    _run(stream, handle, checkpoint)
-    holders = _two_earliest(
-        read_partials(stream.sparkSession, posixpath.join(out_dir, "holders"), HOLDERS_SCHEMA)
-    )
-    w = Window.partitionBy("identifier", "value").orderBy("received_at", "line_id")
-    ordered = holders.withColumn("_r", F.row_number().over(w)).withColumn(
-        "first_line_id", F.first("line_id").over(w)
-    )
-    return ordered.where(F.col("_r") == 2).select(
+    _run(stream, handle, checkpoint, trigger)
+    return read_partials(stream.sparkSession, posixpath.join(out_dir, "alerts"), ALERTS_SCHEMA)
+
+
+def _new_alerts(known: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Alerts for values whose second holder is among the ``fresh`` ones; earlier batches rank first."""
+    both = known.withColumn("_fresh", F.lit(False)).unionByName(fresh.withColumn("_fresh", F.lit(True)))
+    w = Window.partitionBy("identifier", "value").orderBy("_fresh", "received_at", "line_id")
+    ranked = both.withColumns({"_r": F.row_number().over(w), "first_line_id": F.lag("line_id").over(w)})
+    return ranked.where((F.col("_r") == 2) & F.col("_fresh")).select(
         "identifier", "value", "first_line_id", "line_id", "received_at"
     )
 
 
-def stream_verdict_upsert(stream: DataFrame, table_dir: str, checkpoint: str) -> DataFrame:
+def stream_verdict_upsert(stream: DataFrame, table_dir: str, checkpoint: str, trigger: dict = ARRIVED) -> DataFrame:
     """Merges each arriving batch of verdicts into the stored current table."""
 
     def handle(rows: DataFrame, batch_id: int) -> None:
-        verdict_store.merge_batch(rows, table_dir)
+        verdict_store.merge_batch(rows, table_dir, batch_id)
 
-    _run(stream, handle, checkpoint)
+    _run(stream, handle, checkpoint, trigger)
     return verdict_store.read_current(stream.sparkSession, table_dir)
 
 
-def stream_score_feed(stream: DataFrame, model_path: str, out_dir: str, checkpoint: str) -> DataFrame:
+def stream_score_feed(stream: DataFrame, model_path: str, out_dir: str, checkpoint: str, trigger: dict = ARRIVED) -> DataFrame:
     """Scores records as they arrive; keeps the verdict of each email's latest message.
 
     The model is loaded once per run.  A batch rescores the emails it touches
@@ -329,7 +342,7 @@ def stream_score_feed(stream: DataFrame, model_path: str, out_dir: str, checkpoi
         finally:
             classified.unpersist()
 
-    _run(stream, handle, checkpoint)
+    _run(stream, handle, checkpoint, trigger)
     spark = stream.sparkSession
     deltas = spark.read.parquet(*_batches(spark, posixpath.join(out_dir, "verdicts")))
     return deltas.groupBy(EMAIL).agg(F.max_by("verdict", "_batch").alias("verdict"))
