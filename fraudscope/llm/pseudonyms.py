@@ -29,6 +29,18 @@ PATTERNS = {
     "card": r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w]|[.-]\d)",
 }
 
+#: Digits of card numbers by the ranges and lengths that card networks use.
+CARD_NETWORKS = (
+    r"^(?:4(?:\d{12}|\d{15}|\d{18})|3[47]\d{13}|3[0689]\d{12,17}|(?:2[2-7]|35|5\d|6\d|8[12]|97)\d{14,17}|(?:5[06-9]|6\d)\d{11,13})$"
+)
+#: Length of account numbers by country.
+IBAN_LENGTHS = (
+    "AD24 AE23 AL28 AT20 AZ28 BA20 BE16 BG22 BH22 BR29 BY28 CH21 CR22 CY28 CZ24 DE22 DK18 DO28 EE20 EG29 ES24 FI18 FO18 FR27 "
+    "GB22 GE22 GI23 GL18 GR27 GT28 HR21 HU28 IE22 IL23 IQ23 IS26 IT27 JO30 KW30 KZ20 LB28 LC32 LI21 LT20 LU20 LV21 LY25 MC27 "
+    "MD24 ME22 MK19 MR27 MT31 MU30 NL18 NO15 PK24 PL28 PS29 PT25 QA29 RO24 RS22 SA24 SC31 SE24 SI19 SK24 SM27 ST25 SV28 TL23 "
+    "TN24 TR26 UA29 VA22 VG24 XK20"
+)
+
 #: Ranges of code points within which a character keeps its class: first one and how many.
 CHARACTER_CLASSES = [
     (ord("0"), 10),
@@ -158,46 +170,161 @@ def _after(value: Column, fixed: str, key: Column) -> Column:
     return F.concat(start, permute_text(F.substr(value, F.length(start) + 1, F.length(value)), key))
 
 
+def _is(kind: str, value: Column) -> Column:
+    return value.rlike(f"^(?:{PATTERNS[kind]})$")
+
+
+def _luhn(value: Column) -> Column:
+    return F.call_function("luhn_check", _digits(value))
+
+
+def _let(value: Column, use) -> Column:
+    """``use(value)`` with the value computed once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _forms(value: Column, least: int) -> Column:
+    """The value and its beginnings that end before a separator, longest first."""
+    sizes = F.when(F.length(value) >= least, F.sequence(F.length(value), F.lit(least), F.lit(-1)))
+    ends = F.filter(sizes, lambda n: F.substr(value, n + 1, F.lit(1)).isin("", " ", "-", ".", "/"))
+    return F.transform(ends, lambda n: F.substr(value, F.lit(1), n))
+
+
+def _first(forms: Column, fits) -> Column:
+    return F.get(F.filter(forms, fits), F.lit(0))
+
+
+def _network_card(value: Column) -> Column:
+    """The longest form that is a number of a card network; null if none is."""
+    return _first(_forms(value, 13), lambda form: _is("card", form) & _digits(form).rlike(CARD_NETWORKS) & _luhn(form))
+
+
+def _iban_form(value: Column) -> Column:
+    """The valid form of the length usual in its country, or else the longest valid one."""
+
+    def usual(form: Column) -> Column:
+        return F.lit(IBAN_LENGTHS).contains(F.concat(F.substr(form, F.lit(1), F.lit(2)), F.length(F.replace(form, F.lit(" "))).cast("string")))
+
+    valid = F.filter(_forms(value, 12), lambda form: _is("iban", form) & _iban_valid(form))
+    return _let(valid, lambda forms: F.coalesce(_first(forms, usual), F.get(forms, F.lit(0))))
+
+
+def _phone_form(value: Column) -> Column:
+    """The longest form with 8 to 15 digits, but rather one that leaves a value behind it whole."""
+
+    def before_another(form: Column) -> Column:
+        rest = F.substr(value, F.length(form) + 2, F.length(value))
+        other = rest.rlike(f"^(?:{PATTERNS['date']}|{PATTERNS['ssn']}|{PATTERNS['ip']})") | _network_card(F.regexp_extract(rest, r"^\d(?:[ -]?\d){12,18}", 0)).isNotNull()
+        return (F.substr(value, F.length(form) + 1, F.lit(1)) == " ") & other
+
+    valid = F.filter(_forms(value, 8), lambda form: F.length(_digits(form)).between(8, 15) & _is("phone", form))
+    return _let(valid, lambda forms: F.when(F.size(forms) > 1, F.coalesce(_first(forms, before_another), forms[0])).otherwise(F.get(forms, F.lit(0))))
+
+
+def _accepted(value: Column) -> Column:
+    """Sizes of the valid value that a candidate begins with, 0 if there is none.
+
+    ``any`` is for a candidate that stands by itself.  ``strict`` is for one within a run of
+    digits that gave no value so far: there, many beginnings are tried, and a check digit
+    alone would be right too often by chance.
+    """
+    strict = (
+        F.when(_is("email", value) | _is("ip", value), value)
+        .when(_is("date", value), F.when(_as_date(value).isNotNull(), value))
+        .when(value.rlike("^[A-Z]"), _iban_form(value))
+        .when(_is("ssn", value), value)
+        .when(value.rlike(r"^[+(]"), _phone_form(value))
+        .otherwise(_network_card(value))
+    )
+    whole_card = F.when(_is("card", value) & ~_is("date", value) & ~_is("ssn", value) & _luhn(value), value)
+    size = lambda form: F.coalesce(F.length(form), F.lit(0))
+    return _let(strict, lambda form: F.struct(size(F.coalesce(form, whole_card)).alias("any"), size(form).alias("strict")))
+
+
 def pseudonym(value: Column, key: Column) -> Column:
-    """The pseudonym of one candidate; null if it is no valid value of any kind."""
-    is_kind = {kind: value.rlike(f"^(?:{pattern})$") for kind, pattern in PATTERNS.items()}
-    n_digits = F.length(_digits(value))
+    """The pseudonym of one valid value."""
     return (
-        F.when(is_kind["email"], F.concat(permute_text(F.substring_index(value, "@", 1), key), F.lit("@"), F.substring_index(value, "@", -1)))
-        .when(is_kind["ip"], _ip(value, key))
-        .when(is_kind["date"], F.when(_as_date(value).isNotNull(), _date(value, key)))
-        .when(is_kind["iban"], F.when(_iban_valid(value), _after(value, "^.{4}", key)))
-        .when(is_kind["ssn"], permute_text(value, key))
-        .when(is_kind["phone"], F.when(n_digits.between(8, 15), _after(value, r"^(?:\+\d{1,3}(?!\d))?", key)))
-        .when(is_kind["card"], F.when(F.call_function("luhn_check", _digits(value)), _card(value, key)))
+        F.when(_is("email", value), F.concat(permute_text(F.substring_index(value, "@", 1), key), F.lit("@"), F.substring_index(value, "@", -1)))
+        .when(_is("ip", value), _ip(value, key))
+        .when(_is("date", value), _date(value, key))
+        .when(_is("iban", value), _after(value, "^.{4}", key))
+        .when(_is("ssn", value), permute_text(value, key))
+        .when(_is("phone", value), _after(value, r"^(?:\+\d{1,3}(?!\d))?", key))
+        .when(_is("card", value), _card(value, key))
     )
 
 
+def _chosen(candidates: Column) -> Column:
+    """For each candidate, in order, the size of the value accepted there and how much of its text accepted values cover.
+
+    Accepted values don't overlap: a candidate that begins within one is passed over.
+    """
+
+    def step(state: Column, one: Column) -> Column:
+        size = F.length(one["text"])
+        taken = F.when(state["left"] > 0, F.lit(0)).when(state["tried"] > 0, one["accepted"]["strict"]).otherwise(one["accepted"]["any"])
+
+        def after(n: Column) -> Column:
+            open_ = F.greatest(n, state["left"])
+            tried = F.when(open_ > 0, state["tried"]).otherwise(F.greatest(state["tried"], F.length(one["value"])))
+            return F.struct(
+                F.concat(state["chosen"], F.array(F.struct(n.alias("size"), F.least(open_, size).alias("covered")))).alias("chosen"),
+                F.greatest(open_ - size, F.lit(0)).alias("left"),
+                F.greatest(tried - size, F.lit(0)).alias("tried"),
+            )
+
+        return _let(taken, after)
+
+    none = F.array().cast("array<struct<size:int,covered:int>>")
+    start = F.struct(none.alias("chosen"), F.lit(0).alias("left"), F.lit(0).alias("tried"))
+    return F.aggregate(candidates, start, step, lambda state: state["chosen"])
+
+
 def pseudonymise(documents: DataFrame, key: str) -> DataFrame:
     """The documents with pseudonyms in ``text``, and n_replaced, the number of values replaced.
 
+    Where more digits or capitals follow a value, its end is found by validation, and the
+    search goes on behind it.
+
     Whoever knows the key can link values to their pseudonyms, so keep it secret.  Other
     columns stay as they are, except that a column n_replaced would be replaced.  A null
     text stays null with nothing replaced, and a text without valid values is unchanged.
     """
-    anything = "|".join(f"(?:{pattern})" for pattern in PATTERNS.values()).replace(r"\1", r"[./]")
+    # What follows a phone number is needed to tell where it ends.  A card number in the usual
+    # groups may have any number of digits behind it.
+    patterns = PATTERNS | {
+        "phone": rf"(?:{PATTERNS['phone']})(?:[ ./-]?\d){{0,24}}",
+        "card": rf"{PATTERNS['card']}|(?<![\w.-])[2-6]\d{{3}}(?:-\d{{4}}){{3}}(?=-\d)",
+    }
+    anything = "|".join(f"(?:{pattern})" for pattern in patterns.values()).replace(r"\1", r"[./]")
+    # Matches are empty, so that candidates may overlap; only e-mail addresses are passed as a whole.
+    place = f"(?=({anything}))(?:{PATTERNS['email']})?"
     secret = F.lit(key)
+    found, parts, chosen = (free_name(documents, name) for name in ("found", "parts", "chosen"))
     # Most texts have no candidate, and the costly expressions are for the others alone.
-    candidates = F.when(F.col("text").rlike(r"[@\d]"), F.regexp_extract_all("text", F.lit(f"({anything})"), F.lit(0)))
-    old, new = free_name(documents, "found"), free_name(documents, "new")
-    found = documents.withColumn(old, F.coalesce(candidates, F.array().cast("array<string>")))
-    found = found.withColumn(new, F.transform(old, lambda value: pseudonym(value, secret)))
-    between = F.split("text", anything)
-    kept_or_new = F.zip_with(new, old, lambda replaced, value: F.coalesce(replaced, value))
-    joined = F.concat(
-        F.array_join(F.zip_with(F.slice(between, 1, F.size(old)), kept_or_new, lambda text, value: F.concat(text, value)), ""),
-        F.element_at(between, -1),
-    )
-    changed = F.size(F.filter(new, lambda value: value.isNotNull()))
+    values = F.when(F.col("text").rlike(r"[@\d]"), F.regexp_extract_all("text", F.lit(place), F.lit(1)))
+    rows = documents.withColumn(found, F.coalesce(values, F.array().cast("array<string>")))
+    # An empty match at the very start would not split the text, so a line break goes before it.
+    rows = rows.withColumn(parts, F.when(F.size(found) > 0, F.split(F.concat(F.lit("\n"), "text"), place)))
+
+    def candidate(value: Column, behind: Column) -> Column:
+        text = F.when(value.contains("@"), F.concat(value, behind)).otherwise(behind)
+        return F.struct(value.alias("value"), text.alias("text"), _accepted(value).alias("accepted"))
+
+    rows = rows.withColumn(found, F.zip_with(found, F.slice(parts, 2, F.size(found)), candidate))
+    rows = rows.withColumn(chosen, _chosen(F.col(found)))
+
+    def replaced(one: Column, choice: Column) -> Column:
+        value = F.substr(one["value"], F.lit(1), choice["size"])
+        rest = F.substr(one["text"], choice["covered"] + 1, F.length(one["text"]))
+        return F.when(choice["size"] > 0, F.concat(pseudonym(value, secret), rest)).otherwise(rest)
+
+    joined = F.concat(F.substr(F.col(parts)[0], F.lit(2)), F.array_join(F.zip_with(found, chosen, replaced), ""))
+    changed = F.coalesce(F.size(F.filter(chosen, lambda choice: choice["size"] > 0)), F.lit(0))
     return (
-        found.withColumn("n_replaced", changed)
+        rows.withColumn("n_replaced", F.when(F.col(parts).isNull(), F.lit(0)).otherwise(changed))
         .withColumn("text", F.when(F.col("n_replaced") > 0, joined).otherwise(F.col("text")))
-        .drop(old, new)
+        .drop(found, parts, chosen)
     )
 
 

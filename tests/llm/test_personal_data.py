@@ -47,6 +47,32 @@ def test_other_texts_are_unchanged(hidden):
         assert (rows[i].text, rows[i].n_replaced) == (texts[i], 0)
 
 
+def test_values_end_where_they_are_valid(spark):
+    # Each value of these made-up texts is followed or preceded by what could belong to it.
+    card, phone, iban = "4111 1111 1111 1111", "+44 20 7946 0958", "AT61 1904 3002 3457 3201"
+    texts = {
+        f"{card} 12/25": [card],
+        f"{card} 123": [card],
+        f"no 12 {card} 12/25": [card],
+        "4111-1111-1111-1111-2025-12": ["4111-1111-1111-1111"],
+        f"{iban} BIC": [iban],
+        f"{phone} {card}": [phone, card],
+        f"+1 171 555 2028 {card} 123": ["+1 171 555 2028", card],
+        f"+1 171 555 2028 2024-02-29 {iban} {card}": ["+1 171 555 2028", "2024-02-29", iban, card],
+        f"{card}@mail.example.com joe@a.example,ann@a.example": [card, "joe", "ann"],
+    }
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row in pseudonymise(rows, "key").collect():
+        text, values = list(texts.items())[row.doc_id]
+        # Everything but the values stays, and no group of a value does.
+        pattern = re.escape(text)
+        for value in values:
+            pattern = pattern.replace(re.escape(value), f"(.{{{len(value)}}})", 1)
+        new = re.fullmatch(pattern, row.text)
+        assert new and row.n_replaced == len(values), (text, row.text)
+        assert all(a != b for a, b in zip(new.groups(), values)), row.text
+
+
 def test_different_values_stay_different(spark):
     key = F.lit("key")
     numbers = spark.range(0, 75 * 487).select(permute_number(F.col("id"), 75, 487, key).alias("new"))
