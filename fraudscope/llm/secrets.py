@@ -36,8 +36,11 @@ FEATURES = ("length", "transitions", "digits", "capitals", "covered", "path", "n
 #: Most documents that the dictionary comes from, and most words in it.
 SAMPLE_SIZE = 5_000
 DICTIONARY_WORDS = 20_000
-#: About as many labelled findings as the forest is fitted on, at most.
-MAX_FINDINGS = 50_000
+#: About as many labelled secrets, and as many other findings, as the forest is fitted on, at most.
+MAX_SECRETS = 25_000
+MAX_OTHERS = 25_000
+#: Share of the training weight that secrets have at least, however rare they are.
+LEAST_SHARE = 0.25
 TREES = 30
 SEED = 9
 
@@ -119,13 +122,26 @@ def confirmed_secrets(findings: DataFrame, labelled: DataFrame) -> DataFrame:
 
     findings: rows of ``candidate_findings``.  labelled: features and is_secret (1 or 0).
     With labels of one kind only, that kind is every finding's.
+
+    Secrets and others are sampled apart, so that all secrets are learned from where they
+    are rare.
     """
     total, secrets = labelled.agg(F.count(F.lit(1)), F.coalesce(F.sum("is_secret"), F.lit(0.0))).first()
     if not 0 < secrets < total:
         return findings.withColumn("score", F.lit(float(bool(secrets)))).where(F.col("score") > 0.5)
-    rows = labelled.select(array_to_vector("features").alias("vector"), "is_secret")
-    sample = rows.sample(min(1.0, MAX_FINDINGS / total), seed=SEED)
-    forest = RandomForestClassifier(featuresCol="vector", labelCol="is_secret", numTrees=TREES, maxDepth=6, seed=SEED).fit(sample)
+    others = total - secrets
+    shares = {1.0: min(1.0, MAX_SECRETS / secrets), 0.0: min(1.0, MAX_OTHERS / others)}
+    sample = labelled.sampleBy("is_secret", shares, SEED).select(array_to_vector("features").alias("vector"), "is_secret")
+    # Rare secrets are repeated, as the forest looks for thresholds in a part of the rows only.
+    ratio = others * shares[0.0] / (secrets * shares[1.0])
+    copies = max(1, round(ratio * LEAST_SHARE / (1 - LEAST_SHARE)))
+    repeated = F.explode(F.array_repeat("is_secret", F.when(F.col("is_secret") == 1, copies).otherwise(1)))
+    share = max(secrets / total, LEAST_SHARE)
+    weight = F.when(F.col("is_secret") == 1, share / (1 - share) * ratio / copies).otherwise(1.0)
+    weighted = sample.select("vector", repeated.alias("is_secret")).withColumn("weight", weight)
+    forest = RandomForestClassifier(
+        featuresCol="vector", labelCol="is_secret", weightCol="weight", numTrees=TREES, maxDepth=6, seed=SEED
+    ).fit(weighted)
     judged = forest.transform(findings.withColumn("vector", array_to_vector("features")))
     return judged.withColumn("score", vector_to_array("probability")[1]).where(F.col("score") > 0.5).select(*findings.columns, "score")
 
