@@ -1,6 +1,7 @@
 """Finds credentials in texts and removes false positives with a random forest.
 
-Any long run of key characters is a candidate.  The forest judges it by length, changes
+Any long run of key characters is a candidate, and so is whatever is assigned to a
+credential name.  The forest judges it by length, changes
 between kinds of characters, how much of it dictionary words cover, signs of a path, and
 the words beside it.  It learns from labelled findings.
 """
@@ -22,7 +23,14 @@ from fraudscope.llm.common import hashed_sample, small_slices, written
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9_+/=-])(?=[A-Za-z_+/=-]*\d|[A-Z]{16})[A-Za-z0-9_+/=-]{12,}")
 #: Names that a credential is assigned to.
 CREDENTIAL_NAMES = ("api_key", "apikey", "auth", "credential", "key", "passwd", "password", "pwd", "secret", "token")
-ASSIGNED = re.compile(rf"(?:{'|'.join(CREDENTIAL_NAMES)})[\"']?\s*(?:=|:)\s*[\"']?$", re.IGNORECASE)
+#: Signs that assign a value to the name before them.
+SIGN = "(?::=|=>|=|:)"
+ASSIGNED = re.compile(rf"(?:{'|'.join(CREDENTIAL_NAMES)})[\"']?\s*{SIGN}\s*[\"']?$", re.IGNORECASE)
+#: A sign's place, a credential name before it, and the whole quoted or unspaced value after it.
+SIGNS = re.compile(SIGN)
+#: "key" ends common words such as "monkey", so it must begin a word or, as "Key", a part of one.
+NAME_BEFORE = re.compile(rf"(?:(?i:{'|'.join(name for name in CREDENTIAL_NAMES if name != 'key')})|(?<![A-Za-z])(?i:key)|(?<=[a-z])Key)[\"']?\s*$")
+VALUE_AFTER = re.compile(r"""\s*(?:"((?:[^"\\\n]|\\.)+)"|'((?:[^'\\\n]|\\.)+)'|([^\s"'=:>]\S*))""")
 #: Forms that issuers give their keys.
 ISSUED = (
     r"AKIA[A-Z2-7]{16}",
@@ -30,6 +38,7 @@ ISSUED = (
     r"xox[abprs]-[A-Za-z0-9-]{10,}",
     r"sk_live_[A-Za-z0-9]{16,}",
 )
+ISSUED_KEY = re.compile("|".join(ISSUED))
 #: Characters of text beside a candidate that are looked at.
 CONTEXT = 40
 FEATURES = ("length", "transitions", "digits", "capitals", "covered", "path", "named", "assigned", "quoted")
@@ -68,7 +77,7 @@ def finding_features(value: str, before: str, after: str, words: set[str]) -> li
     """The measures named in FEATURES."""
     # A name joined to its value, as in password=..., counts as text before it.
     name, sign, rest = value.partition("=")
-    if sign and rest.strip("="):
+    if sign and rest.strip("=") and not ASSIGNED.search(before):
         before, value = before + name + sign, rest
     kinds = re.sub(r"[^A-Za-z\d]", "-", re.sub(r"[a-z]", "a", re.sub(r"[A-Z]", "A", re.sub(r"\d", "0", value))))
     nearby = (before + " " + after).lower()
@@ -85,6 +94,41 @@ def finding_features(value: str, before: str, after: str, words: set[str]) -> li
     ]
 
 
+def candidate_spans(text: str) -> list[tuple[int, int]]:
+    """Start and end of every candidate, in order and without overlaps.
+
+    A value assigned to a credential name replaces runs of key characters that are only
+    parts of it, except for keys in an issuer's form.
+    """
+    runs = [match.span() for match in CANDIDATE.finditer(text)]
+    assigned = []
+    for sign in SIGNS.finditer(text):
+        if (assigned and sign.start() < assigned[-1][1]) or not NAME_BEFORE.search(text, max(0, sign.start() - CONTEXT), sign.start()):
+            continue
+        if value := VALUE_AFTER.match(text, sign.end()):
+            start, end = value.span(value.lastindex)
+            if value.lastindex == 3:  # without quotes, a sentence's punctuation may follow
+                end = start + len(value[3].rstrip(".,;"))
+            if start < end:
+                assigned.append((start, end))
+    if not assigned:
+        return runs
+    spans, at = [], 0
+    for start, end in assigned:
+        while at < len(runs) and runs[at][1] <= start:
+            spans.append(runs[at])
+            at += 1
+        last = at
+        while last < len(runs) and runs[last][0] < end:
+            last += 1
+        within = runs[at:last]
+        whole = [run for run in within if (run[0] <= start and end <= run[1]) or ISSUED_KEY.fullmatch(text, *run)]
+        spans += whole or [(start, end)]
+        # A run that goes on behind this value may reach into the next one.
+        at = last
+    return spans + runs[at:]
+
+
 def candidate_findings(documents: DataFrame, words: list[str]) -> DataFrame:
     """One row per candidate: doc_id, start (in characters, from 0), value, before, after and its features."""
     known = set(words)
@@ -93,10 +137,9 @@ def candidate_findings(documents: DataFrame, words: list[str]) -> DataFrame:
         for batch in small_slices(batches):
             rows = []
             for row, text in enumerate(batch.column(1).to_pylist()):
-                for match in CANDIDATE.finditer(text or ""):
-                    start, end = match.span()
-                    before, after = text[max(0, start - CONTEXT) : start], text[end : end + CONTEXT]
-                    rows.append((row, start, match[0], before, after, finding_features(match[0], before, after, known)))
+                for start, end in candidate_spans(text or ""):
+                    value, before, after = text[start:end], text[max(0, start - CONTEXT) : start], text[end : end + CONTEXT]
+                    rows.append((row, start, value, before, after, finding_features(value, before, after, known)))
             if rows:
                 row, *columns = zip(*rows)
                 kinds = (pa.int32(), pa.string(), pa.string(), pa.string(), pa.list_(pa.float64()))
@@ -109,23 +152,35 @@ def candidate_findings(documents: DataFrame, words: list[str]) -> DataFrame:
 
 
 def evident(value: Column, before: Column) -> Column:
-    """Labels a finding by strong evidence: an issuer's form, or a value with digits assigned to a credential name."""
+    """Labels a finding by strong evidence; null where there is none.
+
+    Secrets (1) have an issuer's form, or several digits and an assignment to a credential
+    name.  Others (0) are not assigned to such a name, or are plainly no credential: a small
+    number, a word without quotes, a variable or a call.
+    """
     name = "|".join(CREDENTIAL_NAMES)
     issued = value.rlike(f"^(?:{'|'.join(ISSUED)})$")
     joined = value.rlike(rf"(?i)^(?:{name})=.*\d.*\d")
-    assigned = before.rlike(rf"(?i)(?:{name})[\"']?\s*[=:]\s*[\"']?$") & value.rlike(r"\d.*\d")
-    return (issued | joined | assigned).cast("double")
+    assigned = before.rlike(rf"(?i)(?:{name})[\"']?\s*{SIGN}\s*[\"']?$")
+    plain = value.rlike(r"^\d{1,3}$|^[$%<{]+[A-Za-z_]|^[A-Za-z_][\w.]*[(\[]") | (~before.rlike("[\"']$") & value.rlike(r"^\p{L}\p{Ll}*$"))
+    return (
+        F.when(issued | joined, 1.0)
+        .when(~assigned | plain, 0.0)
+        .when(value.rlike(r"\d.*\d") & (F.length(value) >= 6), 1.0)
+    )
 
 
 def confirmed_secrets(findings: DataFrame, labelled: DataFrame) -> DataFrame:
     """Findings that the forest takes for secrets, with their score (over 0.5).
 
-    findings: rows of ``candidate_findings``.  labelled: features and is_secret (1 or 0).
+    findings: rows of ``candidate_findings``.  labelled: features and is_secret (1 or 0, or
+    null if unknown; such rows are not learned from).
     With labels of one kind only, that kind is every finding's.
 
     Secrets and others are sampled apart, so that all secrets are learned from where they
     are rare.
     """
+    labelled = labelled.where(F.col("is_secret").isNotNull())
     total, secrets = labelled.agg(F.count(F.lit(1)), F.coalesce(F.sum("is_secret"), F.lit(0.0))).first()
     if not 0 < secrets < total:
         return findings.withColumn("score", F.lit(float(bool(secrets)))).where(F.col("score") > 0.5)
