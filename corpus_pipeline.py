@@ -23,14 +23,23 @@ MIN_LANGUAGE_SCORE = 0.4
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps documents that the quality classifier accepts."""
+    """Keeps documents that the quality classifier accepts.
+
+    Without any good document to learn from, there is no ground to reject one: all stay.
+    """
     model = train_quality_model(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return docs.where(quality_score(F.col("text"), model) >= GOOD_SCORE)
+    return docs.where(quality_score(F.col("text"), model) >= GOOD_SCORE) if model.trained else docs
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps documents in a recognisable language."""
-    found = identified_language(F.col("text"), train_language_model(docs))
+    """Keeps documents in a recognisable language.
+
+    If no document to learn from names its language, none can be recognised: all stay.
+    """
+    model = train_language_model(docs)
+    if model is None:
+        return docs
+    found = identified_language(F.col("text"), model)
     return docs.where((found["lang"] != UNDETERMINED) & (found["score"] >= MIN_LANGUAGE_SCORE))
 
 

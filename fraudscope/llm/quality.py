@@ -62,6 +62,8 @@ class QualityModel:
     mean: np.ndarray
     scale: np.ndarray
     weights: list[np.ndarray]
+    #: False if there were no good documents to learn from, so that scores mean nothing.
+    trained: bool = True
 
     def hidden(self, scaled: np.ndarray) -> np.ndarray:
         return np.maximum(scaled @ self.weights[0] + self.weights[1], 0)
@@ -137,7 +139,7 @@ def train_quality_model(documents: DataFrame, labels: DataFrame, sample_size: in
     The class prior is the share of good ones among the labelled training rows.
     Training sees at most ``sample_size`` trusted and as many unlabelled documents;
     only their feature rows reach the driver.  With no trusted document at all,
-    every text scores 0.5.
+    every text scores 0.5 and the model's ``trained`` is False.
     """
     known = labels.where(~held_out(F.col("doc_id")) & F.col("quality").isNotNull())
     good, total = known.agg(F.count(F.when(F.col("quality") == 1, 1)), F.count(F.lit(1))).first()
@@ -151,7 +153,7 @@ def train_quality_model(documents: DataFrame, labels: DataFrame, sample_size: in
     is_good = np.array([row.good for row in rows], bool)
     if not is_good.any():
         blank = [np.zeros((N_FEATURES, 1)), np.zeros(1), np.zeros(1), np.zeros(1)]
-        return QualityModel(np.zeros(N_FEATURES), np.ones(N_FEATURES), blank)
+        return QualityModel(np.zeros(N_FEATURES), np.ones(N_FEATURES), blank, trained=False)
     prior = (good + 1) / (total + 2)
     return fit_positive_unlabelled(features[is_good], features[~is_good], prior)
 

@@ -20,3 +20,11 @@ def test_stages_narrow_the_corpus_down(spark, small_dir):
         before = docs.count()
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, small_dir)
     assert packed.select("doc_id").distinct().count() == before
+
+
+def test_filters_without_labels_keep_all_documents(spark, tmp_path):
+    rows = [(i, f"a clean text number {i}", None) for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    spark.createDataFrame([(i, 0) for i in range(20)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert corpus_pipeline.keep_good(spark, docs, str(tmp_path)).count() == 20
+    assert corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path)).count() == 20
