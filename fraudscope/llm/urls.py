@@ -15,7 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fraudscope.llm.common import free_name
+from fraudscope.llm.common import free_name, written
 
 #: Rule and verdict; a rule is a host and the start of a path.
 RULES = {
@@ -30,8 +30,8 @@ SAMPLE_SIZE = 50_000
 TREES = 12
 DEPTH = 4
 SEED = 3
-#: Host endings are counted in this many hashed classes, which bounds the table that is broadcast.
-ENDING_CLASSES = 4096
+#: A host ending of more than this share of all rows is frequent; at most 1 / FREQUENT_SHARE are.
+FREQUENT_SHARE = 0.001
 #: Labelled URLs that the overall share of blocked ones weighs as much as, per ending.
 PRIOR_WEIGHT = 10
 
@@ -89,11 +89,32 @@ def lexical_features(url: Column, host: Column, path: Column) -> dict[str, Colum
     }
 
 
-def _ending_classes(host: Column) -> dict[str, Column]:
-    """Hashed classes of a host's last part and of its last two parts."""
-    return {
-        f"ending_{n}": F.pmod(F.xxhash64(F.lit(n), F.substring_index(host, ".", -n)), F.lit(ENDING_CLASSES)).cast("int") for n in (1, 2)
-    }
+def _with_counts(rows: DataFrame, counts: DataFrame, ending: str) -> DataFrame:
+    """Adds the counts of each row's ending.  ``uses`` in counts says how many rows have it.
+
+    Rows with frequent endings, which would crowd a few tasks, need no shuffle: these
+    endings are few, so their counts are broadcast.
+    """
+    total = counts.agg(F.sum("uses")).first()[0] or 0
+    is_frequent = F.col("uses") > FREQUENT_SHARE * total
+    frequent = F.broadcast(counts.where(is_frequent).drop("uses"))  # at most 1 / FREQUENT_SHARE rows
+    seldom = rows.join(frequent.select(ending), ending, "left_anti").join(counts.where(~is_frequent).drop("uses"), ending)
+    return rows.join(frequent, ending).unionByName(seldom)
+
+
+def _ending_counts(judged: DataFrame) -> DataFrame:
+    """Labelled and blocked URLs for every ending of two parts, and for the last part of it."""
+    pairs = written(
+        judged.groupBy("ending_2").agg(
+            F.count(F.lit(1)).alias("uses"), F.count("blocked").alias("ending_2_n"), F.coalesce(F.sum("blocked"), F.lit(0.0)).alias("ending_2_blocked")
+        ),
+        "endings",
+    ).withColumn("ending_1", F.substring_index("ending_2", ".", -1))
+    lasts = pairs.groupBy("ending_1").agg(
+        F.count(F.lit(1)).alias("uses"), F.sum("ending_2_n").alias("ending_1_n"), F.sum("ending_2_blocked").alias("ending_1_blocked")
+    )
+    renamed = _with_counts(pairs.withColumnRenamed("uses", "urls"), written(lasts, "last_parts"), "ending_1")
+    return written(renamed.withColumnRenamed("urls", "uses").drop("ending_1"), "ending_counts")
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES, sample_size: int = SAMPLE_SIZE) -> DataFrame:
@@ -111,7 +132,7 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES, sample_size: int
     judged = pages.select(F.struct("*").alias(row), url.alias("url"), host_of(url).alias("host"), path_of(url).alias("path"))
     judged = judged.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
     by_rule = reduce(lambda found, rule: F.when(F.col("rule") == rule, F.lit(rules[rule])).otherwise(found), rules, F.lit(None).cast("string"))
-    judged = judged.withColumn("blocked", (by_rule == "block").cast("double")).withColumns(_ending_classes(F.col("host")))
+    judged = judged.withColumn("blocked", (by_rule == "block").cast("double")).withColumn("ending_2", F.substring_index("host", ".", -2))
 
     labelled = judged.where(F.col("rule").isNotNull())
     total, blocked = labelled.agg(F.count(F.lit(1)), F.coalesce(F.sum("blocked"), F.lit(0.0))).first()
@@ -127,12 +148,12 @@ def _tree_scores(judged: DataFrame, labelled: DataFrame, total: int, share: floa
     """Adds block_score, from trees fitted on labelled rows."""
     features = lexical_features(F.col("url"), F.col("host"), F.col("path"))
 
+    counts = _ending_counts(judged)
+
     def with_features(rows: DataFrame) -> DataFrame:
+        rows = _with_counts(rows, counts, "ending_2")
         for ending in ("ending_1", "ending_2"):
-            counts = labelled.groupBy(ending).agg(F.count(F.lit(1)).alias(f"{ending}_n"), F.sum("blocked").alias(f"{ending}_blocked"))
-            # One row per class: at most ENDING_CLASSES.
-            rows = rows.join(F.broadcast(counts), ending, "left")
-            n, bad = F.coalesce(f"{ending}_n", F.lit(0)), F.coalesce(f"{ending}_blocked", F.lit(0.0))
+            n, bad = F.col(f"{ending}_n"), F.col(f"{ending}_blocked")
             rows = rows.withColumns({f"{ending}_share": (bad + PRIOR_WEIGHT * share) / (n + PRIOR_WEIGHT), f"{ending}_known": F.log1p(n.cast("double"))})
         rows = rows.withColumns(features)
         names = [*features, *(f"{ending}_{what}" for ending in ("ending_1", "ending_2") for what in ("share", "known"))]
