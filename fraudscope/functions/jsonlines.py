@@ -1,111 +1,86 @@
-"""Strict validation of one delivered JSON line against the account record schema.
-
-Spark's JSON reader is deliberately lenient: it ignores text after the first
-object and stores numbers or objects found in a string field as their JSON
-text.  Delivered lines must instead be exactly one standard JSON object whose
-known fields have their declared types (unknown fields are ignored and NaN is
-accepted as a missing number).  This module states that rule once, as a
-vectorized pandas UDF that returns the first problem of each line, or NULL
-for a valid one.  Typing of valid lines is left to ``from_json``.
-
-The checker is built by a factory so that it only closes over plain values:
-Spark ships it to executors by value, without needing this package there.
+"""Strict checks of delivered JSON lines against the account record schema.
+
+Spark's JSON reader is lenient: it ignores text after the first object and stores numbers
+or objects found in a string field as their JSON text.  Delivered lines must instead be
+exactly one standard JSON object whose known fields have their declared types; unknown
+fields are ignored, and NaN is accepted as a missing number.
+
+The checks are column expressions.  A line is read with a copy of the schema whose plain
+fields are variants, which tell how each value was written.
 """
 
 from __future__ import annotations
 
-import pandas as pd
+from collections.abc import Callable, Iterator
+
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fraudscope.schema import RECORD_BODY_TYPE
 
+STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+#: The name that the reader gives to lines in which an object or array is something else.
+MISFIT = "_misfit"
+#: How a variant's type begins for each declared type.
+WRITTEN_AS = {T.StringType(): ("a string", "STRING"), T.BooleanType(): ("a boolean", "BOOLEAN"), T.DoubleType(): ("a number", "BIGINT|DECIMAL|DOUBLE")}
+
+
+def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _as_written(kind: T.DataType) -> T.DataType:
+    """The type with variants in place of its plain fields."""
+    if isinstance(kind, T.StructType):
+        return T.StructType([T.StructField(field.name, _as_written(field.dataType)) for field in kind.fields])
+    return T.ArrayType(_as_written(kind.elementType)) if isinstance(kind, T.ArrayType) else T.VariantType()
+
+
+def _misfits(value: Column, kind: T.DataType, path: str, listed: bool = False) -> Iterator[tuple[Column, str]]:
+    """For each plain field whether it holds a value of another type, and what is wrong then.
+
+    ``listed`` tells that the value comes from the items of an array and is an array itself.
+    """
+    if isinstance(kind, T.StructType):
+        for field in kind.fields:
+            yield from _misfits(value[field.name], field.dataType, f"{path}.{field.name}", listed)
+    elif isinstance(kind, T.ArrayType):
+        yield from _misfits(value, kind.elementType, path, True)
+    else:
+        name, types = WRITTEN_AS[kind]
+
+        def differs(item: Column) -> Column:
+            return F.coalesce(~F.schema_of_variant(item).rlike(f"^({types}|VOID)"), F.lit(False))
+
+        yield F.exists(value, differs) if listed else differs(value), f"{path} is not {name}"
+
+
+def is_one_value(text: Column) -> Column:
+    """Whether a text is one standard JSON value and nothing else; null if it is not JSON at all."""
+    # Put in a list before its own checksum, which it can't hold, it must be the only other item.
+    checksum = F.xxhash64(text).cast("string")
+    items = F.from_json(F.concat(F.lit("["), text, F.lit(","), checksum, F.lit("]")), "array<string>", STANDARD_JSON)
+    return with_value(items, lambda found: (F.size(found) == 2) & (found[1] == checksum))
+
+
+def line_problem(text: Column, schema: T.StructType = RECORD_BODY_TYPE, required: str = "customer") -> Column:
+    """The first problem of a trimmed line, null for a valid one."""
+    # For the checks a NaN is like any other number.  In a string the change does no harm.
+    text = F.regexp_replace(text, r"(?<=[:\[,\s])NaN(?=[\s,}\]])", "0")
+    kind = _as_written(schema).add(MISFIT, T.StringType())
+    options = {**STANDARD_JSON, "columnNameOfCorruptRecord": MISFIT}
+
+    def problem(record: Column) -> Column:
+        found = F.when(record[required].isNull(), F.lit(f"no {required} object"))
+        for wrong, what in _misfits(record, schema, "$"):
+            found = found.when(wrong, F.lit(f"wrong type: {what}"))
+        return found.when(record[MISFIT].isNotNull(), F.lit("wrong type: an object or array is expected"))
 
-def _spec(dtype: T.DataType):
-    """The schema as plain nested tuples: what the checker needs, nothing more."""
-    if isinstance(dtype, T.StructType):
-        return ("object", tuple((f.name, _spec(f.dataType)) for f in dtype.fields))
-    if isinstance(dtype, T.ArrayType):
-        return ("array", _spec(dtype.elementType))
-    if isinstance(dtype, T.StringType):
-        return ("string",)
-    if isinstance(dtype, T.BooleanType):
-        return ("boolean",)
-    if isinstance(dtype, (T.DoubleType, T.FloatType, T.LongType, T.IntegerType)):
-        return ("number",)
-    raise TypeError(f"no JSON check for {dtype}")
-
-
-def make_line_checker(schema: T.StructType = RECORD_BODY_TYPE, required: str = "customer"):
-    """Returns ``problem(text) -> str | None`` for trimmed, non-blank lines."""
-    spec = _spec(schema)
-
-    def problem(text):
-        import json
-
-        class Invalid(ValueError):
-            pass
-
-        def constant(name):
-            if name == "NaN":
-                return float("nan")
-            raise Invalid(f"non-standard number {name}")
-
-        def check(value, s, path):
-            if value is None:
-                return
-            kind = s[0]
-            if kind == "object":
-                if not isinstance(value, dict):
-                    raise Invalid(f"{path} is not an object")
-                for name, sub in s[1]:
-                    if name in value:
-                        check(value[name], sub, f"{path}.{name}")
-            elif kind == "array":
-                if not isinstance(value, list):
-                    raise Invalid(f"{path} is not an array")
-                for i, item in enumerate(value):
-                    check(item, s[1], f"{path}[{i}]")
-            elif kind == "string":
-                if not isinstance(value, str):
-                    raise Invalid(f"{path} is not a string")
-            elif kind == "number":
-                if isinstance(value, bool) or not isinstance(value, (int, float)):
-                    raise Invalid(f"{path} is not a number")
-            elif kind == "boolean":
-                if not isinstance(value, bool):
-                    raise Invalid(f"{path} is not a boolean")
-
-        if text is None:
-            return "missing line"
-        try:
-            doc = json.loads(text, parse_constant=constant)
-        except (ValueError, RecursionError) as e:
-            return f"invalid JSON: {e}"
-        if not isinstance(doc, dict):
-            return "not a JSON object"
-        if not isinstance(doc.get(required), dict):
-            return f"no {required} object"
-        try:
-            check(doc, spec, "$")
-        except Invalid as e:
-            return f"wrong type: {e}"
-        return None
-
-    return problem
-
-
-line_problem = make_line_checker()
-
-
-def make_line_problem_udf(schema: T.StructType = RECORD_BODY_TYPE):
-    """Vectorized pandas UDF: the first problem of each line, NULL when valid."""
-    problem = make_line_checker(schema)
-
-    def batch(lines: pd.Series) -> pd.Series:
-        return lines.map(problem)
-
-    return F.pandas_udf(batch, T.StringType())
-
-
-json_line_problem = make_line_problem_udf()
+    return (
+        F.when(text.isNull(), F.lit("missing line"))
+        .when(~F.coalesce(is_one_value(text), F.lit(False)), F.lit("invalid JSON"))
+        .when(~text.startswith("{"), F.lit("not a JSON object"))
+        .otherwise(with_value(F.from_json(text, kind, options), problem))
+    )

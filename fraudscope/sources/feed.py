@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fraudscope.functions.columns import nan_to_null, trim_space
-from fraudscope.functions.jsonlines import json_line_problem
+from fraudscope.functions.jsonlines import line_problem
 from fraudscope.schema import RECORD_BODY_TYPE
 
 RECORD_FIELDS = ["customer", "orders", "paymentMethods", "transactions", "fraudulent"]
@@ -44,7 +44,7 @@ def classify(msgs: DataFrame) -> DataFrame:
     blank = trimmed.where(F.length("text") == 0).withColumns(
         {"status": F.lit("blank"), "reason": F.lit(None).cast("string")}
     )
-    checked = trimmed.where(F.length("text") > 0).withColumn("reason", json_line_problem("text"))
+    checked = trimmed.where(F.length("text") > 0).withColumn("reason", line_problem(F.col("text")))
     checked = checked.withColumn(
         "status", F.when(F.col("reason").isNull(), F.lit("record")).otherwise(F.lit("invalid"))
     )

@@ -14,19 +14,55 @@ from fraudscope.plans import catalog, ingest, scoring, training, verdict_store
 from fraudscope.sources import feed, tables
 
 
-def test_line_rules():
-    # Made-up lines for the test: valid, NaN amount, and several kinds of broken text.
-    ok = '{"customer": {"customerEmail": "a@x"}, "orders": [{"orderAmount": NaN}], "extra": 1}'
-    assert line_problem(ok) is None
-    assert line_problem('{"customer": {"customerEmail": "a@x"}, "orders": null}') is None
-    assert line_problem('{"customer": {"customerEmail": "a@x"}}}') is not None
-    assert line_problem("{'customer': {}}") is not None
-    assert line_problem('{"customer": {"customerEmail": 5}}').startswith("wrong type")
-    assert line_problem('{"customer": {}, "fraudulent": "true"}').startswith("wrong type")
-    assert line_problem('{"customer": {}, "orders": [{"orderAmount": Infinity}]}') is not None
-    assert line_problem('{"customer": null}') == "no customer object"
-    assert line_problem('[{"customer": {}}]') == "not a JSON object"
-    assert line_problem('{"customer": {"customerEmail": "a@x"}, "orders": [{"orderId": "o"}') is not None
+def problems(spark, lines: list[str | None]) -> list[str | None]:
+    rows = spark.createDataFrame(list(enumerate(lines)), "i int, text string")
+    return [r[0] for r in rows.orderBy("i").select(line_problem(F.col("text"))).collect()]
+
+
+def test_line_rules(spark):
+    # Made-up lines for the test: valid, NaN amounts, and several kinds of broken text.
+    email = '{"customer": {"customerEmail": "a@x"}'
+    expected = {
+        email + ', "orders": [{"orderAmount": NaN}, null, {"orderAmount":NaN,"orderId":null}], "extra": {"a": [1]}}': None,
+        email + ', "orders": null, "transactions": [], "fraudulent": true}': None,
+        '{"customer": {"customerEmail": ": NaN, \\"x\\" ]}"}}': None,
+        '{"customer": {"customerEmail": "a", "customerEmail": "b"}, "z": 1, "z": 2}': None,
+        '{"orders": [{"orderAmount": 1e3}, {"orderAmount": -2.5}], "customer": {}}': None,
+        email + "}}": "invalid JSON",
+        email + "}]": "invalid JSON",
+        email + "} {}": "invalid JSON",
+        email + "}, {}": "invalid JSON",
+        email + "}, 1": "invalid JSON",
+        email + ', "orders": [{"orderId": "o"}': "invalid JSON",
+        email + ', "orders": [{"orderAmount": Infinity}]}': "invalid JSON",
+        email + ', "extra": -Infinity}': "invalid JSON",
+        email + ', "extra": 01}': "invalid JSON",
+        "{'customer': {}}": "invalid JSON",
+        '{"customer": {"customerEmail": "a\tb"}}': "invalid JSON",
+        "[" * 100_000: "invalid JSON",
+        "x": "invalid JSON",
+        '[{"customer": {}}]': "not a JSON object",
+        '"{}"': "not a JSON object",
+        '{"customer": null}': "no customer object",
+        '{"customer": [{"customerEmail": "a"}]}': "no customer object",
+        '{"orders": []}': "no customer object",
+        '{"customer": {"customerEmail": 5}}': "wrong type: $.customer.customerEmail is not a string",
+        '{"customer": {"customerEmail": NaN}}': "wrong type: $.customer.customerEmail is not a string",
+        '{"customer": {"customerPhone": {"a": 1}}}': "wrong type: $.customer.customerPhone is not a string",
+        email + ', "fraudulent": "true"}': "wrong type: $.fraudulent is not a boolean",
+        email + ', "fraudulent": 1}': "wrong type: $.fraudulent is not a boolean",
+        email + ', "orders": [{}, {"orderAmount": "5"}]}': "wrong type: $.orders.orderAmount is not a number",
+        email + ', "orders": {}}': "wrong type: an object or array is expected",
+        email + ', "orders": [5]}': "wrong type: an object or array is expected",
+        email + ', "orders": [[{"orderId": "1"}]]}': "wrong type: an object or array is expected",
+    }
+    assert dict(zip(expected, problems(spark, list(expected)))) == expected
+    assert problems(spark, [None]) == ["missing line"]
+
+
+def test_lines_are_checked_without_python(spark, small_dir):
+    plan = feed.classify(tables.record_feed(spark, small_dir))._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan and "Arrow" not in plan
 
 
 def test_ingest_counts_each_message_once(spark):

@@ -6,7 +6,6 @@ import pytest
 from conftest import assert_same_rows
 from pyspark.sql import functions as F
 
-from fraudscope.functions.jsonlines import line_problem
 from fraudscope.operators import identifiers, profile
 from fraudscope.plans import catalog, ingest
 from fraudscope.session import fresh_shared_path
@@ -50,10 +49,6 @@ def test_a_batch_written_but_not_committed_is_done_again(spark, small_dir, monke
     assert sorted(map(repr, records.collect())) == sorted(map(repr, feed.ingest(whole)[0].collect()))
 
 
-def test_a_deeply_nested_line_is_a_problem_and_no_crash():
-    assert line_problem("[" * 100_000).startswith("invalid JSON")
-
-
 def test_file_report_agrees_with_strict_reading(spark, small_dir):
     report = catalog.file_acceptance_report(spark, small_dir).collect()
     assert all(r.n_blank + r.n_malformed + r.n_records == r.n_messages for r in report)
