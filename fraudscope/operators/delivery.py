@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fraudscope.sources.feed import classify, messages
+from fraudscope.sources.feed import messages
 
 LATE_AFTER_SECONDS = 3600
+HOUR_MICROS = 3_600_000_000
+MESSAGE_COUNTS = ["n_rows", "n_messages", "n_blank", "n_invalid", "n_records", "n_late"]
 
 
 def redelivered_messages(feed: DataFrame) -> DataFrame:
@@ -36,21 +38,17 @@ def late_messages(feed: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS)
     )
 
 
-def hourly_counts(feed: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:
+def hour_of(time: str) -> F.Column:
+    """The start of a time's UTC hour."""
+    return F.timestamp_micros(F.floor(F.unix_micros(time) / HOUR_MICROS).cast("bigint") * HOUR_MICROS)
+
+
+def message_counts(classified: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:
     """Per UTC hour of sending: deliveries, messages, blank, invalid, records and late ones."""
-    msgs = classify(messages(feed))
-    late = _delay_micros(msgs) > late_after_seconds * 1_000_000
-    hour_start = F.timestamp_micros(
-        F.floor(F.unix_micros("sent_at") / 3_600_000_000).cast("bigint") * 3_600_000_000
-    )
-    per_msg = msgs.groupBy(hour_start.alias("hour")).agg(
-        F.sum("n_deliveries").cast("bigint").alias("n_rows"),
+    late = _delay_micros(classified) > late_after_seconds * 1_000_000
+    return classified.groupBy(hour_of("sent_at").alias("hour")).agg(
+        F.sum("n_deliveries").alias("n_rows"),
         F.count(F.lit(1)).alias("n_messages"),
-        F.count_if(F.col("status") == "blank").alias("n_blank"),
-        F.count_if(F.col("status") == "invalid").alias("n_invalid"),
-        F.count_if(F.col("status") == "record").alias("n_records"),
+        *(F.count_if(F.col("status") == status).alias(name) for name, status in (("n_blank", "blank"), ("n_invalid", "invalid"), ("n_records", "record"))),
         F.count_if(late).alias("n_late"),
     )
-    return per_msg.select(
-        "hour", "n_rows", "n_messages", "n_blank", "n_invalid", "n_records", "n_late"
-    )

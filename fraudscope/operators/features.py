@@ -153,8 +153,7 @@ def _count_values(kind: int) -> F.Column:
 
 def pooled_values(records: DataFrame, groups: set[str] | None = None) -> DataFrame:
     """First aggregation level: (email, kind, value) with row count, amount sum and
-    count, and failures.  Rows are additive, so partial results of separate
-    batches merge by summing on the key."""
+    count, and failures."""
     groups = set(GROUPS) if groups is None else set(groups)
     return (
         _events(records, groups)
@@ -168,16 +167,6 @@ def pooled_values(records: DataFrame, groups: set[str] | None = None) -> DataFra
     )
 
 
-def merge_pooled_values(values: DataFrame) -> DataFrame:
-    """Sums first-level rows that share a key (e.g. state plus a new batch)."""
-    return values.groupBy(EMAIL, "kind", "value").agg(
-        F.sum("n").alias("n"),
-        F.sum("amount_sum").alias("amount_sum"),
-        F.sum("amount_n").alias("amount_n"),
-        F.sum("failed").alias("failed"),
-    )
-
-
 def email_features(records: DataFrame, groups: set[str] | None = None) -> DataFrame:
     """One row per distinct non-null email: EmailCount and the pooled features.
 
@@ -190,6 +179,15 @@ def email_features(records: DataFrame, groups: set[str] | None = None) -> DataFr
 
 def fold_pooled_values(values: DataFrame, groups: set[str] | None = None) -> DataFrame:
     """Second aggregation level: first-level rows to one row of features per email."""
+    return features_of_sums(pooled_sums(values, groups), groups)
+
+
+def pooled_sums(values: DataFrame, groups: set[str] | None = None) -> DataFrame:
+    """Per email the counts and sums that its features are made of.
+
+    The columns named in PAYMENT_TYPE_FLAGS are flags.  All others add up over parts of an
+    email's records, if a value that an earlier part had is null in later ones.
+    """
     groups = set(GROUPS) if groups is None else set(groups)
     aggs = [_sum_where(ACCOUNT, "n").alias("EmailCount")]
     if "orders" in groups:
@@ -219,8 +217,12 @@ def fold_pooled_values(values: DataFrame, groups: set[str] | None = None) -> Dat
             _sum_where(TRANSACTION, "amount_n").alias("_t_amount_n"),
             _sum_where(TRANSACTION, "failed").alias("NumberOfFailedTransactions"),
         ]
-    pooled = values.groupBy(EMAIL).agg(*aggs)
+    return values.groupBy(EMAIL).agg(*aggs)
 
+
+def features_of_sums(pooled: DataFrame, groups: set[str] | None = None) -> DataFrame:
+    """One row of features per email from its ``pooled_sums``."""
+    groups = set(GROUPS) if groups is None else set(groups)
     out = [F.col(EMAIL), F.col("EmailCount")]
     if "orders" in groups:
         out += [

@@ -39,11 +39,6 @@ def current_verdicts(verdicts: DataFrame) -> DataFrame:
     )
 
 
-def merge_verdicts(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """Upserts a batch of verdicts into a current table (update or insert by email)."""
-    return current_verdicts(current.select(*VERDICT_COLUMNS).unionByName(batch.select(*VERDICT_COLUMNS)))
-
-
 def standing_verdicts(verdicts: DataFrame) -> DataFrame:
     """One verdict per (email, scored_at): fraudulent if any row there says so."""
     return verdicts.groupBy(EMAIL, "scored_at").agg(

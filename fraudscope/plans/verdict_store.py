@@ -1,43 +1,32 @@
 """The stored current-verdict table, one row per email.
 
-Each merge writes a complete new version ``v=<n>`` and only then marks it
-committed, so a merge that dies half-way leaves the previous version current.
-Because the merge rule is idempotent, merging the same runs again, or in a
-different grouping, leaves the table's rows unchanged.
+A merge rewrites only the buckets of the emails it brings, and one that dies half-way leaves
+the table as it was.  Because the merge rule is idempotent, merging the same runs again, or in
+a different grouping, leaves the table's rows unchanged.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from fraudscope.operators.verdicts import VERDICT_COLUMNS, merge_verdicts
-from fraudscope.sources import storage
+from fraudscope.operators.verdicts import VERDICT_COLUMNS, current_verdicts
+from fraudscope.schema import EMAIL
+from fraudscope.sources.keyed_store import KeyedStore, StoredTable
 
 VERDICT_SCHEMA = "customerEmail string, verdict string, model_name string, scored_at timestamp"
+CURRENT = StoredTable("verdicts", VERDICT_SCHEMA, (EMAIL,), current_verdicts)
 
 
-def read_current(spark, root: str, version: int | None = None) -> DataFrame:
-    """The latest committed version (or the one given), or an empty table."""
-    version = version or max(storage.committed_versions(spark, root), default=0)
-    if not version:
-        return spark.createDataFrame([], VERDICT_SCHEMA)
-    return spark.read.parquet(storage.version_path(root, version)).select(*VERDICT_COLUMNS)
-
-
-def merge_batch(batch: DataFrame, root: str, batch_id: int | None = None) -> int:
-    """Merges a batch of verdict rows into the stored table; returns the current version.
-
-    A numbered batch of a stream is committed with its number, and not merged again after a restart.
-    """
-    spark = batch.sparkSession
-    versions = storage.committed_versions(spark, root)
-    latest = max(versions, default=0)
-    if batch_id is not None and any(note and int(note) >= batch_id for note in versions.values()):
-        return latest
-    merged = merge_verdicts(read_current(spark, root), batch)
-    merged.write.mode("overwrite").parquet(storage.version_path(root, latest + 1))
-    storage.commit_version(spark, root, latest + 1, "" if batch_id is None else str(batch_id))
-    return latest + 1
+def read_current(spark, root: str) -> DataFrame:
+    """The current verdict of every email; empty if nothing has been merged."""
+    return KeyedStore(spark, root).read(CURRENT)
+
+
+def merge_batch(batch: DataFrame, root: str) -> None:
+    """Merges verdict rows into the stored table."""
+    store = KeyedStore(batch.sparkSession, root)
+    store.merge(CURRENT, batch.select(*VERDICT_COLUMNS))
+    store.commit()
 
 
 def upsert_runs(runs: DataFrame, root: str) -> DataFrame:

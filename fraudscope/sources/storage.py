@@ -34,6 +34,38 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    fs, p = _fs_path(spark, path)
+    stream = fs.open(p)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Writes a small file that nobody sees before it is whole."""
+    fs, p = _fs_path(spark, path)
+    _, hidden = _fs_path(spark, posixpath.join(posixpath.dirname(path), f".{posixpath.basename(path)}.part"))
+    stream = fs.create(hidden, True)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+    if not fs.rename(hidden, p):
+        raise FileExistsError(f"{path} has been written by another job")
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """Bytes of all files under ``path``."""
+    fs, p = _fs_path(spark, path)
+    return fs.getContentSummary(p).getLength()
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Removes a file or folder, which the caller must have made itself."""
+    fs, p = _fs_path(spark, path)
+    fs.delete(p, True)
+
+
 def identity(spark: SparkSession, path: str) -> str:
     """A digest of a table's files (name, size, time), which changes whenever the table is written anew."""
     fs, p = _fs_path(spark, path)

@@ -1,22 +1,16 @@
 """Structured Streaming jobs over the delivery feed and the verdict runs.
 
 Each job reads a stream with ``readStream`` and handles every micro-batch in
-``foreachBatch``.  Exactly-once output comes from two facts:
-
-* the streaming checkpoint records which batches are done, and a batch that
-  is re-run after a failure gets the same rows and the same ``batch_id``;
-* every batch writes its output into folders named ``batch=<batch_id>`` with
-  ``mode("overwrite")``, so a re-run replaces, never appends.
-
-State that outlives a batch is kept as tables of mergeable partial results
-(one folder per batch): the line_ids already handled, first-level pooled
-feature values, hourly counts, the first holders of each identifier value.
-Readers merge the partials; nothing is held in the driver.
+``foreachBatch``.  What outlives a batch is kept in a ``KeyedStore``: the messages
+handled so far, sums per email, hourly counts, the first holders of each identifier
+value.  A batch reads and rewrites only the parts that its own keys fall in, and all of
+its changes count from one commit on.  A batch that is run again after a failure is
+therefore taken in once, and so is a message that a new stream delivers again.
 """
 
 from __future__ import annotations
 
-import posixpath
+from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -25,351 +19,258 @@ from pyspark.sql import functions as F
 from fraudscope.functions.columns import verdict_text
 from fraudscope.model import forest
 from fraudscope.operators import features as feats
+from fraudscope.operators.delivery import MESSAGE_COUNTS, hour_of, message_counts
 from fraudscope.operators.identifiers import identifier_values
 from fraudscope.plans import verdict_store
-from fraudscope.schema import EMAIL
+from fraudscope.schema import EMAIL, RECORD_BODY_TYPE
 from fraudscope.sources import feed as feed_source
-from fraudscope.sources import storage
+from fraudscope.sources.keyed_store import KeyedStore, StoredTable, stream_identity
 
 FEED_SCHEMA = (
     "line_id bigint, source_file string, line string, sent_at timestamp, received_at timestamp"
 )
 VERDICT_RUN_SCHEMA = "customerEmail string, verdict string, model_name string, scored_at timestamp"
-HOUR_MICROS = 3_600_000_000
-LATE_MICROS = 3_600_000_000
 
+#: Takes in what has arrived and ends.  With {"processingTime": "1 minute"}, say, a job runs until it is stopped.
+ARRIVED = {"availableNow": True}
 
-def feed_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    """Delivery rows from Parquet files landing in ``landing_dir``, oldest file first."""
-    return (
-        spark.readStream.schema(FEED_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(landing_dir)
-    )
+HANDLED = StoredTable("handled", "line_id bigint", ("line_id",))
+RECORDS = StoredTable("records", "line_id bigint, " + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in RECORD_BODY_TYPE.fields))
+QUARANTINE = StoredTable("quarantine", "line_id bigint, source_file string, line string, reason string")
 
 
-def verdict_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    """Verdict rows from Parquet files landing in ``landing_dir``, oldest file first."""
-    return (
-        spark.readStream.schema(VERDICT_RUN_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(landing_dir)
-    )
+def _stream(spark: SparkSession, landing_dir: str, schema: str, files_per_batch: int | None) -> DataFrame:
+    reader = spark.readStream.schema(schema)
+    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(landing_dir)
 
 
-def _batches(spark: SparkSession, folder: str, below: int | None = None) -> list[str]:
-    ids = []
-    for name in storage.child_names(spark, folder):
-        if name.startswith("batch="):
-            k = int(name.split("=", 1)[1])
-            if below is None or k < below:
-                ids.append(k)
-    return [posixpath.join(folder, f"batch={k}") for k in sorted(ids)]
+def feed_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Delivery rows from Parquet files landing in ``landing_dir``.
 
+    A batch takes in all files that have arrived since the last one, or the oldest
+    ``files_per_batch`` of them.
+    """
+    return _stream(spark, landing_dir, FEED_SCHEMA, files_per_batch)
 
-def read_partials(spark: SparkSession, folder: str, schema: str, below: int | None = None) -> DataFrame:
-    """Union of the per-batch folders under ``folder`` (before batch ``below``)."""
-    paths = _batches(spark, folder, below)
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
 
+def verdict_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Verdict rows from Parquet files in ``landing_dir``, in batches like those of ``feed_stream``."""
+    return _stream(spark, landing_dir, VERDICT_RUN_SCHEMA, files_per_batch)
 
-def _write(df: DataFrame, out_dir: str, table: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(posixpath.join(out_dir, table, f"batch={batch_id}"))
 
+def _run(stream: DataFrame, root: str, checkpoint: str, trigger: dict, handle: Callable[[KeyedStore, DataFrame], None]) -> KeyedStore:
+    """Lets ``handle`` change the store for each batch, which is committed with the batch's number."""
+    store = KeyedStore(stream.sparkSession, root)
 
-HANDLED_SCHEMA = "line_id bigint, status string, sent_at timestamp, first_received_at timestamp"
+    def take_in(rows: DataFrame, batch: int) -> None:
+        identity = stream_identity(store.spark, checkpoint)
+        if store.begin(identity, batch):
+            handle(store, rows)
+            store.commit(identity, batch)
 
+    query = stream.writeStream.foreachBatch(take_in).option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    query.awaitTermination()
+    store.reload()
+    return store
 
-#: Takes in what has arrived and ends.  With {"processingTime": "1 minute"}, say, a job runs until it is stopped.
-ARRIVED = {"availableNow": True}
 
+def _ingesting(handle: Callable[[KeyedStore, DataFrame, DataFrame], None]) -> Callable[[KeyedStore, DataFrame], None]:
+    """Takes in a batch's new messages, then calls ``handle`` with the store, the deliveries and these messages."""
 
-def _run(stream: DataFrame, handler, checkpoint: str, trigger: dict) -> None:
-    query = (
-        stream.writeStream.foreachBatch(handler)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**trigger)
-        .start()
-    )
-    query.awaitTermination()
+    def ingest(store: KeyedStore, rows: DataFrame) -> None:
+        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+        messages = feed_source.messages(rows)
+        new = messages.join(store.read(HANDLED, near=rows), "line_id", "left_anti")
+        classified = feed_source.classify(new).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            store.append(RECORDS, feed_source.typed_records(classified))
+            store.append(QUARANTINE, feed_source.quarantine(classified))
+            handle(store, rows, classified)
+            store.merge(HANDLED, classified.select("line_id"))
+        finally:
+            classified.unpersist()
+            rows.unpersist()
 
+    return ingest
 
-class FeedIngest:
-    """Per-batch ingestion: each line_id is handled in the first batch holding it."""
 
-    def __init__(self, out_dir: str):
-        self.out_dir = out_dir
+def stream_ingest_feed(stream: DataFrame, out_dir: str, checkpoint: str, trigger: dict = ARRIVED) -> DataFrame:
+    """Ingests the feed stream into ``out_dir``; returns the record table so far."""
+    return _run(stream, out_dir, checkpoint, trigger, _ingesting(lambda *_: None)).read(RECORDS)
 
-    def new_messages(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        msgs = feed_source.messages(rows)
-        handled = read_partials(
-            rows.sparkSession, posixpath.join(self.out_dir, "handled"), HANDLED_SCHEMA, below=batch_id
-        )
-        return msgs.join(handled.select("line_id"), "line_id", "left_anti")
 
-    def ingest(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Writes this batch's records, quarantine and handled ids; returns the
-        classified new messages, persisted (the caller unpersists)."""
-        classified = feed_source.classify(self.new_messages(rows, batch_id)).persist(
-            StorageLevel.MEMORY_AND_DISK
-        )
-        _write(
-            feed_source.typed_records(classified, keep=["line_id", "first_received_at"]),
-            self.out_dir,
-            "records",
-            batch_id,
-        )
-        _write(feed_source.quarantine(classified), self.out_dir, "quarantine", batch_id)
-        _write(
-            classified.select("line_id", "status", "sent_at", "first_received_at"),
-            self.out_dir,
-            "handled",
-            batch_id,
-        )
-        return classified
+# Pooled features.  Sums per email add up over batches; the values already counted as
+# distinct are kept by themselves, so that a busy mailbox spreads over all buckets.
 
-    def records(self, spark: SparkSession) -> DataFrame:
-        """The ingested record table: line_id and the typed record fields."""
-        paths = _batches(spark, posixpath.join(self.out_dir, "records"))
-        if not paths:
-            return spark.createDataFrame([], feed_source.typed_records(
-                feed_source.classify(spark.createDataFrame([], FEED_SCHEMA).transform(feed_source.messages))
-            ).schema)
-        return spark.read.parquet(*paths).drop("first_received_at")
+VALUE_KEYS = (EMAIL, "kind", "value")
+VALUES = StoredTable("values", f"{EMAIL} string, kind int, value string", VALUE_KEYS)
 
-    def records_with_arrival(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(*_batches(spark, posixpath.join(self.out_dir, "records")))
 
+def _sums_table() -> StoredTable:
+    names = ["EmailCount", "TotalOrders", "_o_amount_n", "FailedOrders", "UniqueShippingAddresses", "UniquePaymentMethodTypes"]
+    names += ["NumberOfUniquePaymentMethods", "PaymentRegistrationFailures", "NumberOfTransactions", "_t_amount_n", "NumberOfFailedTransactions"]
+    amounts, flags = ["_o_amount", "_t_amount"], list(feats.PAYMENT_TYPE_FLAGS)
+    kinds = {**dict.fromkeys(names, "bigint"), **dict.fromkeys(amounts, "double"), **dict.fromkeys(flags, "int")}
 
-def stream_ingest_feed(stream: DataFrame, out_dir: str, checkpoint: str, trigger: dict = ARRIVED) -> DataFrame:
-    """Ingests the feed stream into ``out_dir``; returns the record table so far."""
-    job = FeedIngest(out_dir)
+    def added(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(EMAIL).agg(*((F.max if name in flags else F.sum)(name).alias(name) for name in kinds))
 
-    def handle(rows: DataFrame, batch_id: int) -> None:
-        job.ingest(rows, batch_id).unpersist()
+    return StoredTable("sums", f"{EMAIL} string, " + ", ".join(f"{name} {kind}" for name, kind in kinds.items()), (EMAIL,), added)
 
-    _run(stream, handle, checkpoint, trigger)
-    return job.records(stream.sparkSession)
 
+SUMS = _sums_table()
 
-VALUES_SCHEMA = (
-    "customerEmail string, kind int, value string, n bigint, amount_sum double, "
-    "amount_n bigint, failed bigint"
-)
 
-
-def _as_account_records(records: DataFrame) -> DataFrame:
-    """Ingested records keyed by line_id, in the shape the feature code expects."""
-    return records.withColumnRenamed("line_id", "account_id")
+def _pool(store: KeyedStore, records: DataFrame) -> None:
+    """Adds new records to the sums of their emails."""
+    values = feats.pooled_values(records).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        valued = values.where(F.col("value").isNotNull()).select(*VALUE_KEYS)
+        known = store.read(VALUES, near=valued).withColumn("known", F.lit(True))
+        # A value that was counted before is null from now on, but its row still adds up.
+        fresh = values.join(known, list(VALUE_KEYS), "left").withColumn("value", F.when(F.col("known").isNull(), F.col("value")))
+        store.merge(SUMS, feats.pooled_sums(fresh))
+        store.merge(VALUES, fresh.where(F.col("value").isNotNull()))
+    finally:
+        values.unpersist()
 
 
 def stream_email_features(stream: DataFrame, out_dir: str, checkpoint: str, trigger: dict = ARRIVED) -> DataFrame:
-    """Keeps per-email pooled features current; returns the feature table.
+    """Keeps per-email pooled features current; returns the feature table."""
 
-    Each batch adds its first-level pooled values as a partial; the features of
-    the emails it touched are refolded from all partials of those emails.
-    """
-    job = FeedIngest(out_dir)
-    values_dir = posixpath.join(out_dir, "pooled_values")
+    def handle(store: KeyedStore, rows: DataFrame, classified: DataFrame) -> None:
+        _pool(store, _as_account_records(feed_source.typed_records(classified)))
 
-    def handle(rows: DataFrame, batch_id: int) -> None:
-        spark = rows.sparkSession
-        classified = job.ingest(rows, batch_id)
-        try:
-            new = _as_account_records(feed_source.typed_records(classified))
-            _write(feats.pooled_values(new), out_dir, "pooled_values", batch_id)
-            touched = new.select(F.col(f"customer.{EMAIL}").alias(EMAIL)).where(
-                F.col(EMAIL).isNotNull()
-            ).distinct()
-            values = read_partials(spark, values_dir, VALUES_SCHEMA, below=batch_id + 1)
-            refreshed = feats.fold_pooled_values(
-                feats.merge_pooled_values(values.join(touched, EMAIL, "left_semi"))
-            ).withColumn("_batch", F.lit(batch_id))
-            _write(refreshed, out_dir, "email_features", batch_id)
-        finally:
-            classified.unpersist()
-
-    _run(stream, handle, checkpoint, trigger)
-    return current_email_features(stream.sparkSession, out_dir)
+    return feats.features_of_sums(_run(stream, out_dir, checkpoint, trigger, _ingesting(handle)).read(SUMS))
 
 
-def current_email_features(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The latest refolded features of each email."""
-    deltas = spark.read.parquet(*_batches(spark, posixpath.join(out_dir, "email_features")))
-    cols = [c for c in deltas.columns if c not in (EMAIL, "_batch")]
-    latest = deltas.groupBy(EMAIL).agg(
-        F.max_by(F.struct(*cols), "_batch").alias("_f")
-    )
-    return latest.select(EMAIL, *[F.col(f"_f.{c}").alias(c) for c in cols])
+def _as_account_records(records: DataFrame) -> DataFrame:
+    """Ingested records keyed by line_id, in the shape the feature code expects."""
+    return records.withColumnRenamed("line_id", "account_id")
 
 
-HOURLY_SCHEMA = (
-    "hour timestamp, n_rows bigint, n_messages bigint, n_blank bigint, n_invalid bigint, "
-    "n_records bigint, n_late bigint"
-)
+def _added_hours(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("hour").agg(*(F.sum(name).alias(name) for name in MESSAGE_COUNTS))
 
 
-def _hour(c: str) -> F.Column:
-    return F.timestamp_micros(F.floor(F.unix_micros(c) / HOUR_MICROS).cast("bigint") * HOUR_MICROS)
+HOURS = StoredTable("hours", "hour timestamp, " + ", ".join(f"{name} bigint" for name in MESSAGE_COUNTS), ("hour",), _added_hours)
 
 
 def stream_feed_hourly_counts(stream: DataFrame, out_dir: str, checkpoint: str, trigger: dict = ARRIVED) -> DataFrame:
-    """Per hour of sending: deliveries, messages by status and late arrivals."""
-    job = FeedIngest(out_dir)
+    """Per hour of sending: deliveries, messages by status and late arrivals.
 
-    def handle(rows: DataFrame, batch_id: int) -> None:
-        classified = job.ingest(rows, batch_id)
-        try:
-            deliveries = rows.groupBy(_hour("sent_at").alias("hour")).agg(
-                F.count(F.lit(1)).alias("n_rows")
-            )
-            late = (F.unix_micros("first_received_at") - F.unix_micros("sent_at")) > LATE_MICROS
-            msgs = classified.groupBy(_hour("sent_at").alias("hour")).agg(
-                F.count(F.lit(1)).alias("n_messages"),
-                F.count_if(F.col("status") == "blank").alias("n_blank"),
-                F.count_if(F.col("status") == "invalid").alias("n_invalid"),
-                F.count_if(F.col("status") == "record").alias("n_records"),
-                F.count_if(late).alias("n_late"),
-            )
-            _write(deliveries.join(msgs, "hour", "full"), out_dir, "hourly", batch_id)
-        finally:
-            classified.unpersist()
+    Deliveries that a new stream reads again count as deliveries again, but not as messages.
+    """
+
+    def handle(store: KeyedStore, rows: DataFrame, classified: DataFrame) -> None:
+        # Deliveries of messages that are known already count, too.
+        deliveries = rows.groupBy(hour_of("sent_at").alias("hour")).agg(F.count(F.lit(1)).alias("n_rows"))
+        counts = deliveries.join(message_counts(classified).drop("n_rows"), "hour", "left")
+        store.merge(HOURS, counts.na.fill(0))
 
-    _run(stream, handle, checkpoint, trigger)
-    partials = read_partials(stream.sparkSession, posixpath.join(out_dir, "hourly"), HOURLY_SCHEMA)
-    counts = ["n_rows", "n_messages", "n_blank", "n_invalid", "n_records", "n_late"]
-    return partials.groupBy("hour").agg(
-        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in counts]
-    )
+    return _run(stream, out_dir, checkpoint, trigger, _ingesting(handle)).read(HOURS)
 
 
-HOLDERS_SCHEMA = "identifier string, value string, received_at timestamp, line_id bigint"
-ALERTS_SCHEMA = "identifier string, value string, first_line_id bigint, line_id bigint, received_at timestamp"
+HOLDER_KEYS = ("identifier", "value")
+ALERTS = StoredTable("alerts", "identifier string, value string, first_line_id bigint, line_id bigint, received_at timestamp")
 
 
 def _two_earliest(holders: DataFrame) -> DataFrame:
     """The two earliest holders of each (identifier, value); the rank filter lets
     Spark keep two rows per key in each partition before shuffling."""
-    w = Window.partitionBy("identifier", "value").orderBy("received_at", "line_id")
+    w = Window.partitionBy(*HOLDER_KEYS).orderBy("batch", "received_at", "line_id")
     return holders.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= 2).drop("_r")
 
 
+HOLDERS = StoredTable("holders", "identifier string, value string, received_at timestamp, line_id bigint, batch bigint", HOLDER_KEYS, _two_earliest)
+
+
 def stream_shared_identifier_alerts(stream: DataFrame, out_dir: str, checkpoint: str, trigger: dict = ARRIVED) -> DataFrame:
     """One alert per identifier value, written by the batch that brings its second holder."""
-    job = FeedIngest(out_dir)
-    holders_dir = posixpath.join(out_dir, "holders")
 
-    def handle(rows: DataFrame, batch_id: int) -> None:
-        classified = job.ingest(rows, batch_id)
+    def handle(store: KeyedStore, rows: DataFrame, classified: DataFrame) -> None:
+        new = feed_source.typed_records(classified, keep=["line_id", "first_received_at"])
+        holders = identifier_values(_as_account_records(new)).where(F.col("value").isNotNull())
+        arrivals = new.select(F.col("line_id").alias("account_id"), F.col("first_received_at").alias("received_at"))
+        # Earlier batches rank first, whatever their messages' times.
+        fresh = holders.join(arrivals, "account_id").select(
+            *HOLDER_KEYS, "received_at", F.col("account_id").alias("line_id"), F.lit(store.commit_number).cast("bigint").alias("batch")
+        )
+        fresh = _two_earliest(fresh).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            new = feed_source.typed_records(classified, keep=["line_id", "first_received_at"])
-            long = identifier_values(new.withColumnRenamed("line_id", "account_id")).where(
-                F.col("value").isNotNull()
-            )
-            arrivals = new.select(
-                F.col("line_id").alias("account_id"), F.col("first_received_at").alias("received_at")
-            )
-            holders = long.join(arrivals, "account_id").select(
-                "identifier", "value", "received_at", F.col("account_id").alias("line_id")
-            )
-            _write(_two_earliest(holders), out_dir, "holders", batch_id)
+            store.merge(HOLDERS, fresh)
+            w = Window.partitionBy(*HOLDER_KEYS).orderBy("batch", "received_at", "line_id")
+            met = store.read(HOLDERS, near=fresh).withColumns({"first_line_id": F.lag("line_id").over(w)})
+            second = (F.col("batch") == store.commit_number) & F.col("first_line_id").isNotNull()
+            store.append(ALERTS, met.where(second))
         finally:
-            classified.unpersist()
-        spark = rows.sparkSession
-        fresh = spark.read.schema(HOLDERS_SCHEMA).parquet(posixpath.join(holders_dir, f"batch={batch_id}"))
-        known = read_partials(spark, holders_dir, HOLDERS_SCHEMA, below=batch_id).join(
-            fresh.select("identifier", "value").distinct(), ["identifier", "value"], "left_semi"
-        )
-        _write(_new_alerts(known, fresh), out_dir, "alerts", batch_id)
-
-    _run(stream, handle, checkpoint, trigger)
-    return read_partials(stream.sparkSession, posixpath.join(out_dir, "alerts"), ALERTS_SCHEMA)
-
+            fresh.unpersist()
 
-def _new_alerts(known: DataFrame, fresh: DataFrame) -> DataFrame:
-    """Alerts for values whose second holder is among the ``fresh`` ones; earlier batches rank first."""
-    both = known.withColumn("_fresh", F.lit(False)).unionByName(fresh.withColumn("_fresh", F.lit(True)))
-    w = Window.partitionBy("identifier", "value").orderBy("_fresh", "received_at", "line_id")
-    ranked = both.withColumns({"_r": F.row_number().over(w), "first_line_id": F.lag("line_id").over(w)})
-    return ranked.where((F.col("_r") == 2) & F.col("_fresh")).select(
-        "identifier", "value", "first_line_id", "line_id", "received_at"
-    )
+    return _run(stream, out_dir, checkpoint, trigger, _ingesting(handle)).read(ALERTS)
 
 
 def stream_verdict_upsert(stream: DataFrame, table_dir: str, checkpoint: str, trigger: dict = ARRIVED) -> DataFrame:
     """Merges each arriving batch of verdicts into the stored current table."""
 
-    def handle(rows: DataFrame, batch_id: int) -> None:
-        verdict_store.merge_batch(rows, table_dir, batch_id)
+    def handle(store: KeyedStore, rows: DataFrame) -> None:
+        store.merge(verdict_store.CURRENT, rows)
+
+    return _run(stream, table_dir, checkpoint, trigger, handle).read(verdict_store.CURRENT)
+
+
+ADDRESS, ARRIVAL = "customerBillingAddress", ("first_received_at", "account_id")
+
 
-    _run(stream, handle, checkpoint, trigger)
-    return verdict_store.read_current(stream.sparkSession, table_dir)
+def _latest_messages(rows: DataFrame) -> DataFrame:
+    latest = rows.groupBy(EMAIL).agg(F.max(F.struct(*ARRIVAL, ADDRESS)).alias("_m"))
+    return latest.select(EMAIL, "_m.*")
+
+
+def _address_holders(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(ADDRESS).agg(F.sum("holders").alias("holders"), F.min_by(EMAIL, "since").alias(EMAIL), F.min("since").alias("since"))
+
+
+LATEST = StoredTable("latest", f"{EMAIL} string, first_received_at timestamp, account_id bigint, {ADDRESS} string", (EMAIL,), _latest_messages)
+#: How many records hold each address, and the email of one from the earliest batch.
+ADDRESSES = StoredTable("addresses", f"{ADDRESS} string, holders bigint, {EMAIL} string, since bigint", (ADDRESS,), _address_holders)
+VERDICTS = StoredTable(
+    "verdicts", f"{EMAIL} string, verdict string, scored bigint", (EMAIL,), lambda rows: rows.groupBy(EMAIL).agg(F.max_by("verdict", "scored").alias("verdict"), F.max("scored").alias("scored"))
+)
 
 
 def stream_score_feed(stream: DataFrame, model_path: str, out_dir: str, checkpoint: str, trigger: dict = ARRIVED) -> DataFrame:
     """Scores records as they arrive; keeps the verdict of each email's latest message.
 
-    The model is loaded once per run.  A batch rescores the emails it touches
-    and the emails whose billing address it makes shared.
+    The model is loaded once per run.  A batch rescores the emails it touches and those whose
+    billing address it makes shared.
     """
     model = forest.load(model_path)
-    job = FeedIngest(out_dir)
 
-    def handle(rows: DataFrame, batch_id: int) -> None:
-        spark = rows.sparkSession
-        classified = job.ingest(rows, batch_id)
+    def handle(store: KeyedStore, rows: DataFrame, classified: DataFrame) -> None:
+        new = _as_account_records(feed_source.typed_records(classified, keep=["line_id", "first_received_at"]))
+        new = new.withColumns({EMAIL: F.col(f"customer.{EMAIL}"), ADDRESS: F.col(f"customer.{ADDRESS}")})
+        emailed, at = new.where(F.col(EMAIL).isNotNull()), F.lit(store.commit_number).cast("bigint")
+        _pool(store, new.drop(EMAIL, ADDRESS))
+        store.merge(LATEST, emailed)
+        addressed = new.where(F.col(ADDRESS).isNotNull()).select(ADDRESS, EMAIL, F.lit(1).cast("bigint").alias("holders"), at.alias("since"))
+        store.merge(ADDRESSES, addressed)
+
+        # Until this batch an address that it makes shared had one holder.
+        shared = store.read(ADDRESSES, near=addressed).where("holders > 1").join(addressed.select(ADDRESS), ADDRESS, "left_semi")
+        touched = emailed.select(EMAIL).unionByName(shared.where(F.col(EMAIL).isNotNull()).select(EMAIL)).distinct()
+        touched = touched.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            new = feed_source.typed_records(classified)
-            all_records = _as_account_records(
-                read_partials_records(spark, out_dir, below=batch_id + 1)
-            )
-            bill = F.col("customer.customerBillingAddress")
-            touched_bills = new.select(bill.alias("_b")).where(F.col("_b").isNotNull()).distinct()
-            touched = (
-                new.select(F.col(f"customer.{EMAIL}").alias(EMAIL))
-                .unionByName(
-                    all_records.join(touched_bills, bill == F.col("_b"), "left_semi").select(
-                        F.col(f"customer.{EMAIL}").alias(EMAIL)
-                    )
-                )
-                .where(F.col(EMAIL).isNotNull())
-                .distinct()
+            latest = store.read(LATEST, near=touched).join(touched, EMAIL, "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
+            holders = store.read(ADDRESSES, near=latest.where(F.col(ADDRESS).isNotNull())).select(ADDRESS, "holders")
+            matrix = (
+                latest.join(holders, ADDRESS, "left")
+                .withColumn("IsBillingAddressShared", F.coalesce((F.col("holders") > 1).cast("int"), F.lit(0)))
+                .join(feats.features_of_sums(store.read(SUMS, near=touched)), EMAIL)
             )
-            scored = _score_touched(model, all_records, touched, out_dir, spark, batch_id)
-            _write(scored.withColumn("_batch", F.lit(batch_id)), out_dir, "verdicts", batch_id)
+            scored = forest.predict(model, matrix, keep=[EMAIL])
+            store.merge(VERDICTS, scored.select(EMAIL, verdict_text("prediction").alias("verdict"), at.alias("scored")))
+            latest.unpersist()
         finally:
-            classified.unpersist()
+            touched.unpersist()
 
-    _run(stream, handle, checkpoint, trigger)
-    spark = stream.sparkSession
-    deltas = spark.read.parquet(*_batches(spark, posixpath.join(out_dir, "verdicts")))
-    return deltas.groupBy(EMAIL).agg(F.max_by("verdict", "_batch").alias("verdict"))
-
-
-def read_partials_records(spark: SparkSession, out_dir: str, below: int | None = None) -> DataFrame:
-    return spark.read.parquet(*_batches(spark, posixpath.join(out_dir, "records"), below))
-
-
-def _score_touched(model, all_records, touched, out_dir, spark, batch_id) -> DataFrame:
-    """Verdict of the latest-arrived message of every touched email."""
-    email = F.col(f"customer.{EMAIL}")
-    pooled = feats.email_features(all_records.join(touched, email == F.col(EMAIL), "left_semi"))
-    accounts = all_records.where(email.isNotNull()).join(
-        touched, email == F.col(EMAIL), "left_semi"
-    )
-    latest = accounts.groupBy(email.alias(EMAIL)).agg(
-        F.max_by(
-            F.struct("account_id", F.col("customer.customerBillingAddress").alias("bill")),
-            F.struct("first_received_at", "account_id"),
-        ).alias("_m")
-    ).select(EMAIL, F.col("_m.account_id").alias("account_id"), F.col("_m.bill").alias("customerBillingAddress"))
-    shared = feats.billing_address_sharing(all_records)
-    matrix = (
-        latest.join(shared, "customerBillingAddress", "left")
-        .withColumn("IsBillingAddressShared", F.coalesce(F.col("IsBillingAddressShared"), F.lit(0)))
-        .join(pooled, EMAIL)
-    )
-    preds = forest.predict(model, matrix, keep=["account_id", EMAIL])
-    return preds.select(EMAIL, verdict_text("prediction").alias("verdict"))
+    return _run(stream, out_dir, checkpoint, trigger, _ingesting(handle)).read(VERDICTS).select(EMAIL, "verdict")

@@ -7,9 +7,10 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from fraudscope.model import forest
 from fraudscope.operators import features, verdicts
 from fraudscope.operators.identifiers import IDENTIFIERS
-from fraudscope.plans import file_scoring
+from fraudscope.plans import file_scoring, scoring
 from fraudscope.session import fresh_shared_path
 from fraudscope.sources import feed, tables
 from fraudscope.streaming import feed_jobs
@@ -23,28 +24,51 @@ def arrive(rows, time, low, high, landing):
     rows.where(F.col(time).between(F.lit(low), F.lit(high))).coalesce(1).write.mode("append").parquet(landing)
 
 
-def run_in_two_parts(spark, rows, time, source, job):
-    """Runs ``job`` on the earlier half of ``rows``, then again after the later half has arrived."""
+def run_in_two_parts(spark, rows, time, source, job, new_stream=False):
+    """Runs ``job`` on the earlier half of ``rows``, then again after the later half has arrived.
+
+    With ``new_stream`` the second run has a checkpoint of its own and reads everything again.
+    """
     times = sorted({r[0] for r in rows.select(time).collect()})
     landing, base = fresh_shared_path(spark, "test-landing"), fresh_shared_path(spark, "test-stream")
     middle = len(times) // 2
     for low, high in ((times[0], times[middle]), (times[middle + 1], times[-1])):
         arrive(rows, time, low, high, landing)
-        result = job(source(spark, landing), f"{base}/out", f"{base}/checkpoint")
+        result = job(source(spark, landing), f"{base}/out", f"{base}/checkpoint{low if new_stream else ''}".replace(":", ""))
     return result
 
 
-def run_feed(spark, small_dir, job):
-    return run_in_two_parts(spark, tables.record_feed(spark, small_dir), "received_at", feed_jobs.feed_stream, job)
+def run_feed(spark, small_dir, job, new_stream=False):
+    return run_in_two_parts(spark, tables.record_feed(spark, small_dir), "received_at", feed_jobs.feed_stream, job, new_stream)
+
+
+@pytest.mark.parametrize("new_stream", [False, True])
+def test_ingested_stream_equals_batch(spark, small_dir, new_stream):
+    streamed = run_feed(spark, small_dir, feed_jobs.stream_ingest_feed, new_stream)
+    assert rows_of(streamed) == rows_of(feed.ingest(tables.record_feed(spark, small_dir))[0])
+
+
+@pytest.mark.parametrize("new_stream", [False, True])
+def test_streamed_scores_equal_batch(spark, small_dir, new_stream):
+    matrix = features.feature_matrix(tables.account_records(spark, small_dir)).where("fraudulent IS NOT NULL")
+    path = forest.save(forest.fit(matrix, n_trees=5, max_depth=4), fresh_shared_path(spark, "test-model"))
 
+    def job(stream, out, checkpoint):
+        return feed_jobs.stream_score_feed(stream, path, out, checkpoint)
 
-def test_ingested_stream_equals_batch(spark, small_dir):
-    assert rows_of(run_feed(spark, small_dir, feed_jobs.stream_ingest_feed)) == rows_of(feed.ingest(tables.record_feed(spark, small_dir))[0])
+    whole = tables.record_feed(spark, small_dir)
+    arrived = [r.line_id for r in feed.messages(whole).orderBy("first_received_at", "line_id").collect()]
+    places = spark.createDataFrame(list(zip(arrived, range(len(arrived)))), "line_id long, account_id long")
+    records = feed.ingest(whole)[0].join(places, "line_id").drop("line_id")
+    expected = scoring.score_job(forest.load(path), records, fresh_shared_path(spark, "test-scores"))
+    assert expected.select("verdict").distinct().count() == 2
+    assert rows_of(run_feed(spark, small_dir, job, new_stream)) == rows_of(expected)
 
 
-def test_streamed_features_equal_batch(spark, small_dir):
+@pytest.mark.parametrize("new_stream", [False, True])
+def test_streamed_features_equal_batch(spark, small_dir, new_stream):
     records = feed.ingest(tables.record_feed(spark, small_dir))[0].withColumnRenamed("line_id", "account_id")
-    streamed = {r.customerEmail: r.asDict() for r in run_feed(spark, small_dir, feed_jobs.stream_email_features).collect()}
+    streamed = {r.customerEmail: r.asDict() for r in run_feed(spark, small_dir, feed_jobs.stream_email_features, new_stream).collect()}
     batch = {r.customerEmail: r.asDict() for r in features.email_features(records).collect()}
     assert streamed.keys() == batch.keys()
     assert all(streamed[email] == pytest.approx(batch[email]) for email in batch)
@@ -71,9 +95,10 @@ def test_alerts_name_the_first_two_holders(spark, small_dir):
     assert len(found) == len(expected) and set(found) == expected
 
 
-def test_streamed_verdicts_equal_batch(spark, small_dir):
+@pytest.mark.parametrize("new_stream", [False, True])
+def test_streamed_verdicts_equal_batch(spark, small_dir, new_stream):
     runs = tables.prior_verdicts(spark, small_dir)
-    table = run_in_two_parts(spark, runs, "scored_at", feed_jobs.verdict_stream, feed_jobs.stream_verdict_upsert)
+    table = run_in_two_parts(spark, runs, "scored_at", feed_jobs.verdict_stream, feed_jobs.stream_verdict_upsert, new_stream)
     assert rows_of(table) == rows_of(verdicts.current_verdicts(runs))
 
 
