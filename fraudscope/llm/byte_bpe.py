@@ -10,6 +10,7 @@ import base64
 import os
 from collections.abc import Iterator
 from functools import cached_property
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: Characters of words whose ids a Python worker remembers between batches.
 REMEMBERED_CHARACTERS = 5_000_000
 #: Bytes of text encoded together; their new words share one replay.
-BATCH_BYTES = 2**23
+BATCH_BYTES = 2**21
 
 
 class ByteBPE:
@@ -78,6 +79,11 @@ class ByteBPE:
         self.known.update((new[i], ids.tobytes()) for i, ids in zip(rest, replayed))
         return [b"".join(map(self.known.__getitem__, words)) for words in cut]
 
+    @cached_property
+    def decimal_array(self) -> np.ndarray:
+        """Each id as text with a space after it."""
+        return np.array([b"%d " % i for i in range(len(self.tokens))], object)
+
     @cached_property
     def token_array(self) -> np.ndarray:
         return np.array(self.tokens, object)
@@ -123,13 +129,29 @@ def decoded_bytes(token_ids: Column, ranks_path: str) -> Column:
     return decode(token_ids)
 
 
+def token_digests(documents: DataFrame, ranks_path: str) -> DataFrame:
+    """Per document doc_id, n_tokens, ids_sha256 and decoded_sha256.
+
+    The digests are of the ids as decimal numbers with a space between them, and of the bytes
+    that the ids decode to.  A null text counts as empty.  Ids are encoded, decoded and digested
+    in one step, so that they never leave the task.
+    """
+
+    def digested(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary = vocabulary_at(ranks_path)
+        for batch in small_slices(batches, BATCH_BYTES):
+            rows = []
+            for encoded in vocabulary.encode([text or "" for text in batch.column(1).to_pylist()]):
+                ids = np.frombuffer(encoded, np.int32)
+                decimals = b"".join(vocabulary.decimal_array[ids].tolist())[:-1]
+                rows.append((len(ids), sha256(decimals).hexdigest(), sha256(vocabulary.decode(ids)).hexdigest()))
+            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, zip(*rows))], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    return documents.select("doc_id", "text").mapInArrow(digested, f"doc_id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string")
+
+
 def document_token_digests(spark, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Number and digest of every document's token ids, and the digest of what they decode to."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    documents = spark.read.parquet(f"{data_dir}/documents.parquet")
-    return encode_documents(documents, path).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(decoded_bytes(F.col("token_ids"), path), 256).alias("decoded_sha256"),
-    )
+    return token_digests(spark.read.parquet(f"{data_dir}/documents.parquet"), path)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import zlib
+from hashlib import sha256
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from fraudscope.llm.byte_bpe import WORDS, ByteBPE, decoded_bytes, encode_documents
+from fraudscope.llm.byte_bpe import WORDS, ByteBPE, decoded_bytes, document_token_digests, encode_documents
 from fraudscope.llm.packing import WordTokenizer, best_fit, pack, token_pieces
 
 FOLDER = os.environ.get("TOKENIZER_DIR")
@@ -57,6 +58,19 @@ def test_documents_decode_to_their_texts(spark):
     assert encode_documents(rows.limit(0), path).count() == 0
 
 
+def test_digests_of_written_documents(spark, tmp_path):
+    texts = [*ODD, None, "word " * 200_000]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    found = document_token_digests(spark, str(tmp_path), FOLDER)
+    assert found.dtypes == [("doc_id", "bigint"), ("n_tokens", "bigint"), ("ids_sha256", "string"), ("decoded_sha256", "string")]
+    path = os.path.join(FOLDER, "byte_bpe_50k.tiktoken")
+    library = tiktoken.Encoding("own", pat_str=WORDS, mergeable_ranks=ByteBPE.from_file(path).ranks, special_tokens={})
+    result = {row.doc_id: tuple(row)[1:] for row in found.collect()}
+    for i, text in enumerate(texts):
+        ids = library.encode_ordinary(text or "")
+        assert result[i] == (len(ids), *(sha256(data.encode()).hexdigest() for data in (" ".join(map(str, ids)), text or "")))
+
+
 def test_best_fit_fills_the_fullest_bin_with_room():
     bins = best_fit(np.array([6, 5, 4, 3, 2]), 10)
     assert bins == [[0, 2], [1, 3, 4]]
