@@ -17,15 +17,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fraudscope.llm.common import as_bytes, hashed_sample, held_out, small_slices
+from fraudscope.llm.common import as_bytes, held_out, small_slices
 
 #: Bytes in a window, and the widths and number of the filters that read it.
 WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 12
-#: Most documents that training looks at, and most windows from each of them.
+#: About as many documents as training looks at, at most, and most windows from each of them.
 SAMPLE_SIZE = 6_000
 WINDOWS_PER_DOCUMENT = 4
+SEED = 5
+#: The commonest language has at most about this many times the training windows of any other.
+RAREST = 5
 STEPS = 1500
 BATCH_SIZE = 64
 #: The answer for a text without any letter.
@@ -163,19 +166,25 @@ def _training_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 def train_language_model(documents: DataFrame, sample_size: int = SAMPLE_SIZE) -> LanguageModel | None:
     """Learns from text and lang of documents outside the held-out fold.
 
-    At most ``sample_size`` documents are used, and a few windows spread over each.
-    Rows without text or lang are left out; None if there are no others.
+    About ``sample_size`` documents are used, as many of each language, or all of a rarer one,
+    and a few windows spread over each.  Rows without text or lang are left out; None if there
+    are no others.
     """
     known = documents.where(~held_out(F.col("doc_id")) & F.col("lang").isNotNull() & F.col("text").isNotNull())
-    chosen = hashed_sample(known, "doc_id", sample_size)  # at most sample_size ids: safe to broadcast
-    texts = known.join(F.broadcast(chosen), "doc_id").select("lang", "text")
-    rows = texts.mapInArrow(_training_windows, "lang string, window binary").collect()
-    if not rows:
+    counts = {row.lang: row["count"] for row in known.groupBy("lang").count().collect()}
+    if not counts:
         return None
+    share = F.create_map(*(F.lit(x) for language, count in counts.items() for x in (language, sample_size / len(counts) / count)))
+    drawn = F.pmod(F.xxhash64("doc_id", F.lit(SEED)), F.lit(10**9)) / 10**9
+    texts = known.where(drawn < share[F.col("lang")]).select("lang", "text")
+    rows = texts.mapInArrow(_training_windows, "lang string, window binary").collect()
     languages = sorted({row.lang for row in rows})
     classes = np.array([languages.index(row.lang) for row in rows])
     windows = np.frombuffer(b"".join(row.window for row in rows), np.uint8).reshape(-1, WINDOW)
-    return fit_language_model(windows, classes, languages)
+    # Windows of rare languages are repeated, or else they would hardly count.
+    sizes = np.bincount(classes)
+    copies = np.maximum(1, sizes.max() // np.maximum(RAREST * sizes, 1))[classes]
+    return fit_language_model(np.repeat(windows, copies, axis=0), np.repeat(classes, copies), languages)
 
 
 def identified_language(text: Column, model: LanguageModel | None) -> Column:

@@ -10,11 +10,14 @@ Everything is a DataFrame expression; no Python runs on the executors.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import secrets
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudscope.llm.common import free_name
 
+KEY_CONF = "spark.fraudscope.pseudonymKey"
 #: Rounds of the Feistel network; an even number, so that both halves change equally often.
 ROUNDS = 8
 
@@ -328,7 +331,19 @@ def pseudonymise(documents: DataFrame, key: str) -> DataFrame:
     )
 
 
-def pseudonymised_documents(spark, data_dir: str, key: str = "documents") -> DataFrame:
+def session_key(spark: SparkSession) -> str:
+    """The secret in the setting ``spark.fraudscope.pseudonymKey``.
+
+    If it is unset, a random one is drawn for the session, and later sessions give other pseudonyms.
+    """
+    key = spark.conf.get(KEY_CONF, None)
+    if not key:
+        key = secrets.token_hex(32)
+        spark.conf.set(KEY_CONF, key)
+    return key
+
+
+def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text with personal data replaced by pseudonyms."""
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
-    return pseudonymise(documents, key).select("doc_id", "text", "n_replaced")
+    return pseudonymise(documents, session_key(spark)).select("doc_id", "text", "n_replaced")

@@ -17,7 +17,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fraudscope.llm.common import hashed_sample, small_slices, written
+from fraudscope.llm.common import small_slices, written
 
 #: A run of characters that keys consist of, with at least one digit or only capitals.
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9_+/=-])(?=[A-Za-z_+/=-]*\d|[A-Z]{16})[A-Za-z0-9_+/=-]{12,}")
@@ -42,8 +42,7 @@ ISSUED_KEY = re.compile("|".join(ISSUED))
 #: Characters of text beside a candidate that are looked at.
 CONTEXT = 40
 FEATURES = ("length", "transitions", "digits", "capitals", "covered", "path", "named", "assigned", "quoted")
-#: Most documents that the dictionary comes from, and most words in it.
-SAMPLE_SIZE = 5_000
+#: Most words in the dictionary, which is sent to all tasks.
 DICTIONARY_WORDS = 20_000
 #: About as many labelled secrets, and as many other findings, as the forest is fitted on, at most.
 MAX_SECRETS = 25_000
@@ -54,11 +53,9 @@ TREES = 30
 SEED = 9
 
 
-def common_words(documents: DataFrame, sample_size: int = SAMPLE_SIZE) -> list[str]:
-    """Words of three letters or more that recur in a sample of the documents, most frequent first."""
-    chosen = hashed_sample(documents, "doc_id", sample_size)  # at most sample_size ids: safe to broadcast
-    texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    words = texts.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{3,}"), F.lit(0))).alias("word"))
+def common_words(documents: DataFrame) -> list[str]:
+    """The words of three letters or more that recur most often in all documents, most frequent first."""
+    words = documents.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{3,}"), F.lit(0))).alias("word"))
     counted = words.groupBy("word").count().where(F.col("count") > 2)
     return [row.word for row in counted.orderBy(F.desc("count"), "word").limit(DICTIONARY_WORDS).collect()]
 

@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fraudscope.llm.vectors import finite, groups_of, matrix
+from fraudscope.llm.shards import answer_by_shard
+from fraudscope.llm.vectors import finite
 
 TOP = 20
 SCALE = 64
@@ -85,33 +86,18 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = TOP) ->
 
     Every query visits every shard, so the queries' rows are copied once per shard.
     """
-    sizes = {row.width: row["count"] for row in vectors.groupBy(F.size("values").alias("width")).count().collect()}
-    if not sizes:
-        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
-    shard_counts = F.create_map(*(F.lit(x) for width, count in sizes.items() for x in (width, -(-count // SHARD_ROWS))))
-    width = F.size("values")
-    indexed = vectors.select(width.alias("width"), F.pmod(F.xxhash64("vec_id"), shard_counts[width]).cast("int").alias("shard"), F.lit(False).alias("asks"), "vec_id", "values")
-    asking = queries.select(width.alias("width"), F.explode(F.sequence(F.lit(0), shard_counts[width] - 1)).alias("shard"), F.lit(True).alias("asks"), "vec_id", "values")
-
-    def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index, at = None, None
-        for (n, shard, asks), rows in groups_of(batches, ["width", "shard", "asks"]):
-            ids, values = rows["vec_id"].to_numpy(), matrix(rows["values"].combine_chunks())
-            if not asks:
-                index, at = ImpactIndex(ids, values), (n, shard)
-                continue
-            if at != (n, shard):
-                continue
-            for start in range(0, len(ids), QUERIES_AT_ONCE):
-                own = ids[start : start + QUERIES_AT_ONCE]
-                found = list(index.search(values[start : start + QUERIES_AT_ONCE], own, k))
-                counts = [len(best) for _, best, _ in found]
-                columns = [np.repeat(own, counts), np.concatenate([best for _, best, _ in found]), np.concatenate([exact for _, _, exact in found]).astype(np.int64)]
-                yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], ["query_id", "vec_id", "score"])
-
-    keys = ["width", "shard"]
-    by_shard = indexed.unionByName(asking).repartition(*keys).sortWithinPartitions(*keys, "asks")
-    best = by_shard.mapInArrow(searched, "query_id long, vec_id long, score long")
+
+    def searched(index: ImpactIndex, ids: np.ndarray, values: np.ndarray, rows: pa.RecordBatch) -> pa.RecordBatch:
+        columns = []
+        for start in range(0, len(ids), QUERIES_AT_ONCE):
+            own = ids[start : start + QUERIES_AT_ONCE]
+            for q, best, exact in index.search(values[start : start + QUERIES_AT_ONCE], own, k):
+                columns.append((np.full(len(best), own[q]), best, exact.astype(np.int64)))
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(column)) for column in zip(*columns)], ["query_id", "vec_id", "score"])
+
+    vectors, queries = (rows.select("vec_id", "values") for rows in (vectors, queries))
+    build = lambda ids, values, rows: ImpactIndex(ids, values)
+    best = answer_by_shard(vectors, queries, SHARD_ROWS, build, searched, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -103,10 +104,13 @@ def _with_counts(rows: DataFrame, counts: DataFrame, ending: str) -> DataFrame:
 
 
 def _ending_counts(judged: DataFrame) -> DataFrame:
-    """Labelled and blocked URLs for every ending of two parts, and for the last part of it."""
+    """Counted and blocked URLs for every ending of two parts, and for the last part of it.
+
+    The column ``counted`` is 1 for blocked URLs, 0 for allowed ones, and null for those left out.
+    """
     pairs = written(
         judged.groupBy("ending_2").agg(
-            F.count(F.lit(1)).alias("uses"), F.count("blocked").alias("ending_2_n"), F.coalesce(F.sum("blocked"), F.lit(0.0)).alias("ending_2_blocked")
+            F.count(F.lit(1)).alias("uses"), F.count("counted").alias("ending_2_n"), F.coalesce(F.sum("counted"), F.lit(0.0)).alias("ending_2_blocked")
         ),
         "endings",
     ).withColumn("ending_1", F.substring_index("ending_2", ".", -1))
@@ -132,7 +136,8 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES, sample_size: int
     judged = pages.select(F.struct("*").alias(row), url.alias("url"), host_of(url).alias("host"), path_of(url).alias("path"))
     judged = judged.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
     by_rule = reduce(lambda found, rule: F.when(F.col("rule") == rule, F.lit(rules[rule])).otherwise(found), rules, F.lit(None).cast("string"))
-    judged = judged.withColumn("blocked", (by_rule == "block").cast("double")).withColumn("ending_2", F.substring_index("host", ".", -2))
+    judged = judged.withColumn("blocked", (by_rule == "block").cast("double"))
+    judged = judged.withColumns({"ending_2": F.substring_index("host", ".", -2), "draw": F.xxhash64(F.to_json(row), F.lit(SEED))})
 
     labelled = judged.where(F.col("rule").isNotNull())
     total, blocked = labelled.agg(F.count(F.lit(1)), F.coalesce(F.sum("blocked"), F.lit(0.0))).first()
@@ -145,10 +150,14 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES, sample_size: int
 
 
 def _tree_scores(judged: DataFrame, labelled: DataFrame, total: int, share: float, sample_size: int) -> DataFrame:
-    """Adds block_score, from trees fitted on labelled rows."""
-    features = lexical_features(F.col("url"), F.col("host"), F.col("path"))
+    """Adds block_score, from trees fitted on labelled rows.
 
-    counts = _ending_counts(judged)
+    One half of the labelled rows, drawn by a hash, is counted by ending, and the trees learn
+    from the other.  A row's own label is thus never part of what they see of it.
+    """
+    features = lexical_features(F.col("url"), F.col("host"), F.col("path"))
+    draw = F.col("draw")
+    counts = _ending_counts(judged.withColumn("counted", F.when(F.pmod(draw, F.lit(2)) == 0, F.col("blocked"))))
 
     def with_features(rows: DataFrame) -> DataFrame:
         rows = _with_counts(rows, counts, "ending_2")
@@ -160,9 +169,11 @@ def _tree_scores(judged: DataFrame, labelled: DataFrame, total: int, share: floa
         return VectorAssembler(inputCols=names, outputCol="features").transform(rows)
 
     parts = 1_000_000
-    keep = F.pmod(F.xxhash64("url", F.lit(SEED)), F.lit(parts)) < int(parts * min(1.0, sample_size / total)) + 1
-    sample = with_features(labelled.where(keep)).select("features", "blocked")
+    keep = (F.pmod(draw, F.lit(2)) == 1) & (F.pmod(F.shiftright(draw, 1), F.lit(parts)) < int(parts * min(1.0, 2 * sample_size / total)) + 1)
+    # Every tree reads the sample several times.
+    sample = with_features(labelled.where(keep)).select("features", "blocked").persist(StorageLevel.MEMORY_AND_DISK)
     trees = GBTClassifier(labelCol="blocked", maxIter=TREES, maxDepth=DEPTH, seed=SEED).fit(sample)
+    sample.unpersist()
     rest = trees.transform(with_features(judged))
     return rest.withColumn("block_score", vector_to_array("probability")[1])
 
