@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fraudscope.llm.common import written
 from fraudscope.llm.language import UNDETERMINED, identified_language, train_language_model
 from fraudscope.llm.packing import pack, token_pieces
-from fraudscope.llm.pseudonyms import pseudonymise
+from fraudscope.llm.pseudonyms import pseudonymise, session_key
 from fraudscope.llm.quality import GOOD_SCORE, quality_score, train_quality_model
 from fraudscope.llm.simhash import without_near_duplicates
 
@@ -51,9 +51,9 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replaces personal data by pseudonyms; n_chars follows the text.
 
-    The key comes from the setting ``spark.fraudscope.pseudonymKey``.
+    The key comes from the setting ``spark.fraudscope.pseudonymKey``, or is drawn for the session.
     """
-    hidden = pseudonymise(docs, spark.conf.get("spark.fraudscope.pseudonymKey", "documents"))
+    hidden = pseudonymise(docs, session_key(spark))
     if "n_chars" in docs.columns:
         size = F.length("text").cast(docs.schema["n_chars"].dataType)
         hidden = hidden.withColumn("n_chars", F.when(F.col("n_replaced") > 0, size).otherwise(F.col("n_chars")))
