@@ -156,6 +156,26 @@ def stratified_folds(matrix: DataFrame, n_folds: int = 3) -> DataFrame:
     return ranked.withColumn("fold", fold_expr).drop("_y")
 
 
+def random_folds(accounts: DataFrame, n_folds: int = 3, seed: int = SPLIT_SEED) -> DataFrame:
+    """The accounts with a ``fold`` drawn without regard to anything else; sizes differ by at most 1."""
+    keys = exact_rank(accounts.select("account_id", split_key(seed).alias("_key")), ["_key"])
+    return accounts.join(keys.select("account_id", (F.col("_rank") % n_folds).cast("int").alias("fold")), "account_id")
+
+
+def linked_folds(clusters: DataFrame, n_folds: int = 3) -> DataFrame:
+    """Accounts with component_id and a ``fold`` that all accounts of a component share.
+
+    Clusters are dealt to the folds in turn, largest first.  Each fold's next cluster is then
+    no larger than what another fold got just before, so that sizes differ by no more than
+    the largest cluster.
+    """
+    sizes = clusters.groupBy("component_id").agg((-F.count(F.lit(1))).alias("_order"))
+    dealt = exact_rank(sizes, ["_order", "component_id"])
+    return clusters.join(dealt.select("component_id", (F.col("_rank") % n_folds).cast("int").alias("fold")), "component_id").select(
+        *clusters.columns, "fold"
+    )
+
+
 # Reference SQL (DuckDB) for the split: the same md5 order, cut at ceil(0.2 n).
 def _split_sql() -> str:
     from fraudscope.operators.features import FEATURE_MATRIX_SQL

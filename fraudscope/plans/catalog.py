@@ -24,7 +24,7 @@ from fraudscope.operators import (
     verdicts,
 )
 from fraudscope.model import forest, prepare
-from fraudscope.plans import ingest, scoring, training, verdict_store
+from fraudscope.plans import exploration, ingest, scoring, training, verdict_store
 from fraudscope.schema import FEATURES
 from fraudscope.session import fresh_shared_path, shared_path
 from fraudscope.sources import feed, storage, tables
@@ -490,39 +490,17 @@ def batch_feature_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exploratory report of the labelled records as (section, item, metric, value) rows:
-    table shapes, missing values, value counts, identifier sharing, feature
-    statistics, label correlations and the holdout evaluation of the model."""
-    def rows(section: str, df: DataFrame, item: str, metrics: list[str]) -> DataFrame:
-        return df.select(
-            F.lit(section).alias("section"),
-            F.col(item).cast("string").alias("item"),
-            F.explode(
-                F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value"))
-                          for m in metrics])
-            ).alias("_m"),
-        ).select("section", "item", "_m.metric", "_m.value")
-
-    parts = [
-        rows("table_shapes", table_shapes(spark, data_dir), "table_name", ["n_rows", "n_columns"]),
-        rows("schema_report", schema_report(spark, data_dir)
-             .withColumn("item", F.concat_ws(".", "table_name", "column_name")), "item", ["missing"]),
-        rows("value_counts", value_counts(spark, data_dir)
-             .withColumn("item", F.concat_ws("=", "column_name", "value")), "item", ["n"]),
-        rows("shared_identifiers", shared_identifier_summary(spark, data_dir), "identifier",
-             ["n_accounts", "n_values", "n_shared_values", "n_sharing_accounts", "max_group_size"]),
-        rows("describe_features", describe_features(spark, data_dir), "column_name",
-             ["count", "mean", "std", "min", "p25", "p50", "p75", "max"]),
-        rows("class_means", class_means(spark, data_dir), "fraudulent", ["n", *FEATURES]),
-        rows("label_correlation", label_correlation_ranking(spark, data_dir), "feature",
-             ["r", "abs_r", "rank"]),
-        holdout_evaluation(spark, data_dir).select(
-            F.lit("holdout_evaluation").alias("section"), F.lit("test").alias("item"), "metric", "value"
-        ),
-        rows("feature_importances", feature_importances(spark, data_dir), "feature",
-             ["importance", "rank"]),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """The exploratory report of the labelled records; see ``exploration.report``."""
+    return exploration.report(
+        tables.account_records(spark, data_dir), saved_model(spark, data_dir), fresh_shared_path(spark, "exploration")
+    )
+
+
+def linked_account_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three balanced folds of the labelled accounts that keep linked ones together."""
+    return training.linked_account_folds(tables.account_records(spark, data_dir))
+
+
+def linked_account_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far accounts that share an identifier flatter the model's accuracy."""
+    return training.linked_account_validation(tables.account_records(spark, data_dir))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from fraudscope.functions.columns import ratio_or_zero
 from fraudscope.model import forest, prepare
 from fraudscope.operators import features as feats
-from fraudscope.operators import verdicts
+from fraudscope.operators import identifiers, verdicts
 from fraudscope.schema import EMAIL, FEATURES, LABEL
 
 log = logging.getLogger(__name__)
@@ -85,7 +85,10 @@ def _materialize(spark: SparkSession, metrics: DataFrame, n_train: int, model_pa
 
 def holdout_pairs(records: DataFrame, model) -> DataFrame:
     """(label, predicted) of the holdout accounts under ``model``."""
-    split = split_matrix(records)
+    return _holdout_pairs(split_matrix(records), model)
+
+
+def _holdout_pairs(split: DataFrame, model) -> DataFrame:
     test = split.where(F.col("subset") == "test")
     return forest.predict(model, test, keep=["account_id", LABEL]).select(
         F.col(LABEL).cast("int").alias("label"), F.col("prediction").alias("predicted")
@@ -94,7 +97,12 @@ def holdout_pairs(records: DataFrame, model) -> DataFrame:
 
 def holdout_evaluation(records: DataFrame, model) -> DataFrame:
     """Confusion cells, accuracy and per-class precision, recall and F1 on the holdout."""
-    return verdicts.metric_rows(holdout_pairs(records, model))
+    return evaluation_of_matrix(feats.feature_matrix(records), model)
+
+
+def evaluation_of_matrix(matrix: DataFrame, model) -> DataFrame:
+    """``holdout_evaluation`` from the records' feature matrix."""
+    return verdicts.metric_rows(_holdout_pairs(prepare.train_test_split(matrix), model))
 
 
 def forest_summary(records: DataFrame, model) -> DataFrame:
@@ -259,3 +267,46 @@ def fraud_threshold_report(records: DataFrame, n_folds: int = 3) -> DataFrame:
     return rows.withColumns(
         {"precision": ratio_or_zero("tp", F.col("tp") + F.col("fp")), "recall": ratio_or_zero("tp", F.col("tp") + F.col("fn"))}
     )
+
+
+def linked_account_folds(records: DataFrame, n_folds: int = 3) -> DataFrame:
+    """account_id, component_id and fold of every account with an email and a label.
+
+    Accounts that share an identifier, directly or through others, are in one fold.  Records
+    without email or label link others but get no fold themselves.
+    """
+    usable = records.where(F.col(f"customer.{EMAIL}").isNotNull() & F.col(LABEL).isNotNull()).select("account_id")
+    clusters = identifiers.account_link_components(records).select("account_id", "component_id")
+    return prepare.linked_folds(usable.join(clusters, "account_id"), n_folds)
+
+
+def linked_account_validation(records: DataFrame, n_folds: int = 3, **forest_args) -> DataFrame:
+    """Cross-validation with linked accounts kept together (``linked``) and at random (``random``).
+
+    Returns one row per split and fold: n_train, tp, fn, fp, tn and accuracy.  If ``random`` is
+    more accurate, accounts that share an identifier with one in training flatter the model by
+    the difference, which is logged with both means.
+    """
+    spark = records.sparkSession
+    matrix = prepare.labelled(feats.feature_matrix(records)).persist(StorageLevel.MEMORY_AND_DISK)
+    linked = linked_account_folds(records, n_folds).select("account_id", "fold")
+    folds = {"linked": matrix.join(linked, "account_id"), "random": prepare.random_folds(matrix, n_folds)}
+    folds = {split: rows.persist(StorageLevel.MEMORY_AND_DISK) for split, rows in folds.items()}
+    hit, fraud = F.col("prediction") == 1, F.col(LABEL) == 1
+
+    def validate(step: tuple[str, int]) -> tuple:
+        split, fold = step
+        train = folds[split].where(F.col("fold") != fold)
+        model = forest.fit(train, **forest_args)
+        scored = forest.predict(model, folds[split].where(F.col("fold") == fold), keep=[LABEL])
+        cells = scored.agg(*(F.count_if(cell) for cell in (fraud & hit, fraud & ~hit, ~fraud & hit, ~fraud & ~hit))).first()
+        return (split, fold, train.count(), *cells, (cells[0] + cells[3]) / sum(cells) if sum(cells) else None)
+
+    try:
+        found = _side_by_side(spark, validate, [(split, fold) for split in folds for fold in range(n_folds)])
+    finally:
+        for rows in (matrix, *folds.values()):
+            rows.unpersist()
+    means = {name: sum(row[-1] or 0 for row in found if row[0] == name) / n_folds for name in folds}
+    log.info("mean accuracy %.3f with linked accounts together, %.3f at random: %+.3f", *means.values(), means["random"] - means["linked"])
+    return spark.createDataFrame(found, "split string, fold int, n_train bigint, tp bigint, fn bigint, fp bigint, tn bigint, accuracy double")
