@@ -20,6 +20,8 @@ from fraudscope.llm.common import free_name
 KEY_CONF = "spark.fraudscope.pseudonymKey"
 #: Rounds of the Feistel network; an even number, so that both halves change equally often.
 ROUNDS = 8
+#: Candidates of a text that are gone through before their results are put together.
+RUN_LENGTH = 200
 
 #: Candidate patterns by kind.  Where several fit at a place, the first one counts.
 PATTERNS = {
@@ -278,9 +280,21 @@ def _chosen(candidates: Column) -> Column:
 
         return _let(taken, after)
 
+    # Each step copies the choices so far, so they are gathered by run: a text with many
+    # candidates would take time by their square otherwise.
     none = F.array().cast("array<struct<size:int,covered:int>>")
-    start = F.struct(none.alias("chosen"), F.lit(0).alias("left"), F.lit(0).alias("tried"))
-    return F.aggregate(candidates, start, step, lambda state: state["chosen"])
+
+    def next_run(state: Column, run: Column) -> Column:
+        start = F.struct(none.alias("chosen"), state["left"].alias("left"), state["tried"].alias("tried"))
+        return _let(
+            F.aggregate(run, start, step),
+            lambda done: F.struct(F.concat(state["runs"], F.array(done["chosen"])).alias("runs"), done["left"].alias("left"), done["tried"].alias("tried")),
+        )
+
+    starts = F.sequence(F.lit(1), F.greatest(F.size(candidates), F.lit(1)), F.lit(RUN_LENGTH))
+    runs = F.transform(starts, lambda first: F.slice(candidates, first, F.lit(RUN_LENGTH)))
+    start = F.struct(F.array().cast("array<array<struct<size:int,covered:int>>>").alias("runs"), F.lit(0).alias("left"), F.lit(0).alias("tried"))
+    return F.aggregate(runs, start, next_run, lambda state: F.flatten(state["runs"]))
 
 
 def pseudonymise(documents: DataFrame, key: str) -> DataFrame:

@@ -79,3 +79,11 @@ def test_different_values_stay_different(spark):
     assert numbers.agg(F.count_distinct("new"), F.min("new"), F.max("new")).first() == (75 * 487, 0, 75 * 487 - 1)
     texts = spark.range(0, 1000).select(permute_text(F.lpad(F.col("id").cast("string"), 3, "0"), key).alias("new"))
     assert texts.agg(F.count_distinct("new")).first()[0] == 1000
+
+
+def test_values_of_a_long_text_are_replaced_as_they_are_alone(spark):
+    dates = [f"{1950 + i % 50}-0{1 + i % 9}-1{i % 10}" for i in range(450)]
+    rows = spark.createDataFrame([(0, " and ".join(dates)), *((i + 1, date) for i, date in enumerate(dates))], "doc_id long, text string")
+    found = {r.doc_id: r for r in pseudonymise(rows, "a key").collect()}
+    assert found[0].n_replaced == 450
+    assert found[0].text == " and ".join(found[i + 1].text for i in range(450))
