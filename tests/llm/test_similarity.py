@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from fraudscope.llm import vectors as vector_search
 from fraudscope.llm.simhash import BKTree, bits_apart, fingerprint, near_duplicate_groups, without_near_duplicates
 from fraudscope.llm.topk import ImpactIndex, top_inner_products
 from fraudscope.llm.vectors import near_duplicate_vectors
@@ -82,6 +83,24 @@ def test_vector_links_equal_brute_force(spark):
         assert (found[i].n_links, found[i].component_id, found[i].kept) == (0, i, True)
 
 
+def test_links_across_lists_and_split_groups_equal_brute_force(spark, monkeypatch):
+    for name, value in {"LIST_SIZE": 60, "BLOCK_ROWS": 16, "VISITOR_ROWS": 16, "REACH": 1}.items():
+        monkeypatch.setattr(vector_search, name, value)
+    rng = np.random.default_rng(6)
+    centres = rng.normal(size=(12, 6))
+    vectors = (centres[rng.integers(0, 12, 500)] + 0.3 * rng.normal(size=(500, 6))).astype(np.float32)
+    vectors[400:420] = vectors[0]
+    vectors[420], vectors[421] = [0, 1, 2, 3, 4, 5], [-0.0, 1, 2, 3, 4, 5]
+    rows = [(i, v.tolist(), "ab"[i % 5 == 0]) for i, v in enumerate(vectors)]
+    found = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label string")).collect()
+    units = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    labels = np.array([row[2] for row in rows])
+    linked = (units @ units.T >= 0.93) & (labels[:, None] == labels)
+    np.fill_diagonal(linked, False)
+    expected = groups_by_brute_force(list(range(500)), lambda a, b: linked[a, b])
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {i: (linked[i].sum(), expected[i]) for i in range(500)}
+
+
 def test_top_lists_equal_brute_force(spark):
     rng = np.random.default_rng(4)
     vectors = rng.integers(-30, 30, (400, 12))
