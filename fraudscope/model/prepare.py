@@ -21,6 +21,8 @@ from fraudscope.session import ensure_checkpoint_dir
 
 SPLIT_SEED = 42
 TEST_FRACTION = 0.2
+#: Most keys that are brought to the driver and sorted there to find the one at a rank.
+FEW_KEYS = 1000
 
 
 def labelled(matrix: DataFrame) -> DataFrame:
@@ -105,6 +107,26 @@ def split_key(seed: int) -> F.Column:
     return F.md5(F.concat(F.lit(str(seed)), F.lit(":"), F.col("account_id").cast("string")))
 
 
+def key_at(keys: DataFrame, rank: int) -> str:
+    """The ``_key``, a hexadecimal digest, at a 0-based rank.
+
+    Keys are counted by their first digits, and then only those that begin like the wanted
+    one by some more, so that they are never sorted or shuffled.
+    """
+    start = ""
+    while True:
+        longer = F.substring("_key", 1, len(start) + 3).alias("start")
+        counts = keys.where(F.col("_key").startswith(start)).groupBy(longer).count().collect()
+        for start, n in sorted(counts):
+            if rank < n:
+                break
+            rank -= n
+        if n <= FEW_KEYS:
+            return sorted(row["_key"] for row in keys.where(F.col("_key").startswith(start)).collect())[rank]
+        if len(start) >= 32:
+            return start
+
+
 def train_test_split(
     matrix: DataFrame, seed: int = SPLIT_SEED, test_fraction: float = TEST_FRACTION
 ) -> DataFrame:
@@ -112,14 +134,13 @@ def train_test_split(
 
     The draw is a seeded hash of account_id, so it does not depend on how the
     input is partitioned or ordered; it is neither stratified nor grouped by email.
-    Only the keys are ranked: the last one drawn tells for every row where it belongs.
+    The last key drawn tells for every row where it belongs.
     """
     rows = labelled(matrix).withColumn("_key", split_key(seed))
     ensure_checkpoint_dir(matrix.sparkSession)
     keys = rows.select("_key").checkpoint()
     n_test = math.ceil(test_fraction * keys.count())
-    last = exact_rank(keys, ["_key"]).where(F.col("_rank") == n_test - 1).first()
-    in_test = F.col("_key") <= F.lit(last["_key"] if last else "")
+    in_test = F.col("_key") <= F.lit(key_at(keys, n_test - 1) if n_test else "")
     return rows.withColumn("subset", F.when(in_test, F.lit("test")).otherwise(F.lit("train"))).drop("_key")
 
 

@@ -3,6 +3,7 @@ shared folder where jobs keep models, outputs and stream checkpoints.
 
 Everything that jobs persist goes under the cluster's shared ``spark.checkpoint.dir``.
 Only a session without other machines gets a folder of its own if that is unset.
+What serves only the running application goes when it ends.
 """
 
 from __future__ import annotations
@@ -13,7 +14,11 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from fraudscope.sources import storage
+
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+#: Scratch folder of each running application, by its id and the shared folder.
+_scratch: dict[tuple[str, str], str] = {}
 
 
 def build_session(master: str | None = None, app_name: str = "fraudscope", **conf: str) -> SparkSession:
@@ -27,6 +32,8 @@ def build_session(master: str | None = None, app_name: str = "fraudscope", **con
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
+        # Checkpoints go once nothing refers to them any more.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     defaults.update(conf)
     for k, v in defaults.items():
@@ -55,8 +62,16 @@ def shared_path(spark: SparkSession, *parts: str) -> str:
 
 
 def fresh_shared_path(spark: SparkSession, *parts: str) -> str:
-    """A path under the shared folder that no earlier run has used."""
-    return shared_path(spark, *parts, uuid.uuid4().hex)
+    """An unused path in the application's own part of the shared folder, which is removed when it ends.
+
+    What must outlast the application belongs under ``shared_path`` or a folder of the caller's.
+    """
+    run = (spark.sparkContext.applicationId, shared_path(spark))
+    if run not in _scratch:
+        folder = shared_path(spark, "runs", uuid.uuid4().hex)
+        storage.make_temporary(spark, folder)
+        _scratch[run] = folder
+    return posixpath.join(_scratch[run], *parts, uuid.uuid4().hex)
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:

@@ -66,6 +66,15 @@ def remove(spark: SparkSession, path: str) -> None:
     fs.delete(p, True)
 
 
+def make_temporary(spark: SparkSession, path: str) -> None:
+    """Makes a new folder that is removed, with all that it holds, when the application's JVM ends."""
+    fs, p = _fs_path(spark, path)
+    if fs.exists(p):
+        raise FileExistsError(path)
+    fs.mkdirs(p)
+    fs.deleteOnExit(p)
+
+
 def identity(spark: SparkSession, path: str) -> str:
     """A digest of a table's files (name, size, time), which changes whenever the table is written anew."""
     fs, p = _fs_path(spark, path)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -132,3 +134,12 @@ def test_scoring_run_shows_every_email_before_and_after(spark, small_dir):
 
 def test_importances_name_every_feature(spark, small_dir):
     assert {r.feature for r in catalog.feature_importances(spark, small_dir).collect()} == set(FEATURES)
+
+
+def test_key_at_a_rank_is_the_sorted_one(spark, monkeypatch):
+    monkeypatch.setattr(prepare, "FEW_KEYS", 3)
+    keys = [hashlib.md5(str(i % 300).encode()).hexdigest() for i in range(400)] + [hashlib.md5(b"often").hexdigest()] * 20
+    rows = spark.createDataFrame([(key,) for key in keys], "_key string")
+    often = sorted(keys).index(keys[-1])
+    for rank in (0, 83, often, often + 19, len(keys) - 1):
+        assert prepare.key_at(rows, rank) == sorted(keys)[rank]
