@@ -110,6 +110,15 @@ def test_learning_curve_sizes(spark, small_dir, few_trees):
     assert all(0 <= r.mean_validation_accuracy <= 1 for r in curve)
 
 
+def test_partitions_of_a_fit_grow_slower_than_its_rows():
+    assert forest.partitions_for(10) == forest.partitions_for(160_000) == 8
+    assert forest.partitions_for(16_000_000) == 80
+
+
+def test_forests_remember_the_nodes_that_rows_have_reached(spark):
+    assert forest.classifier().getCacheNodeIds()
+
+
 def test_scoring_run_shows_every_email_before_and_after(spark, small_dir):
     records = tables.account_records(spark, small_dir)
     root, out = fresh_shared_path(spark, "test-run"), fresh_shared_path(spark, "test-scores")
