@@ -10,6 +10,7 @@ therefore taken in once, and so is a message that a new stream delivers again.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark import StorageLevel
@@ -39,6 +40,19 @@ RECORDS = StoredTable("records", "line_id bigint, " + ", ".join(f"{f.name} {f.da
 QUARANTINE = StoredTable("quarantine", "line_id bigint, source_file string, line string, reason string")
 
 
+#: Messages of a batch that one task takes.
+MESSAGES_PER_TASK = 1000
+
+
+def _persist(table: DataFrame, messages: int) -> DataFrame:
+    """Persists a table of a batch in as many partitions as its ``messages`` need.
+
+    A persisted table keeps all partitions of the shuffle it came from, mostly empty ones in a
+    small batch, and each later step would run a task for every one.
+    """
+    return table.coalesce(max(1, math.ceil(messages / MESSAGES_PER_TASK))).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def _stream(spark: SparkSession, landing_dir: str, schema: str, files_per_batch: int | None) -> DataFrame:
     reader = spark.readStream.schema(schema)
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(landing_dir)
@@ -81,7 +95,7 @@ def _ingesting(handle: Callable[[KeyedStore, DataFrame, DataFrame], None]) -> Ca
         rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
         messages = feed_source.messages(rows)
         new = messages.join(store.read(HANDLED, near=rows), "line_id", "left_anti")
-        classified = feed_source.classify(new).persist(StorageLevel.MEMORY_AND_DISK)
+        classified = _persist(feed_source.classify(new), rows.count())
         try:
             store.append(RECORDS, feed_source.typed_records(classified))
             store.append(QUARANTINE, feed_source.quarantine(classified))
@@ -121,9 +135,9 @@ def _sums_table() -> StoredTable:
 SUMS = _sums_table()
 
 
-def _pool(store: KeyedStore, records: DataFrame) -> None:
-    """Adds new records to the sums of their emails."""
-    values = feats.pooled_values(records).persist(StorageLevel.MEMORY_AND_DISK)
+def _pool(store: KeyedStore, records: DataFrame, messages: int) -> None:
+    """Adds the new records of a batch of ``messages`` to the sums of their emails."""
+    values = _persist(feats.pooled_values(records), messages)
     try:
         valued = values.where(F.col("value").isNotNull()).select(*VALUE_KEYS)
         known = store.read(VALUES, near=valued).withColumn("known", F.lit(True))
@@ -139,7 +153,7 @@ def stream_email_features(stream: DataFrame, out_dir: str, checkpoint: str, trig
     """Keeps per-email pooled features current; returns the feature table."""
 
     def handle(store: KeyedStore, rows: DataFrame, classified: DataFrame) -> None:
-        _pool(store, _as_account_records(feed_source.typed_records(classified)))
+        _pool(store, _as_account_records(feed_source.typed_records(classified)), classified.count())
 
     return feats.features_of_sums(_run(stream, out_dir, checkpoint, trigger, _ingesting(handle)).read(SUMS))
 
@@ -196,7 +210,7 @@ def stream_shared_identifier_alerts(stream: DataFrame, out_dir: str, checkpoint:
         fresh = holders.join(arrivals, "account_id").select(
             *HOLDER_KEYS, "received_at", F.col("account_id").alias("line_id"), F.lit(store.commit_number).cast("bigint").alias("batch")
         )
-        fresh = _two_earliest(fresh).persist(StorageLevel.MEMORY_AND_DISK)
+        fresh = _persist(_two_earliest(fresh), classified.count())
         try:
             store.merge(HOLDERS, fresh)
             w = Window.partitionBy(*HOLDER_KEYS).orderBy("batch", "received_at", "line_id")
@@ -250,7 +264,8 @@ def stream_score_feed(stream: DataFrame, model_path: str, out_dir: str, checkpoi
         new = _as_account_records(feed_source.typed_records(classified, keep=["line_id", "first_received_at"]))
         new = new.withColumns({EMAIL: F.col(f"customer.{EMAIL}"), ADDRESS: F.col(f"customer.{ADDRESS}")})
         emailed, at = new.where(F.col(EMAIL).isNotNull()), F.lit(store.commit_number).cast("bigint")
-        _pool(store, new.drop(EMAIL, ADDRESS))
+        messages = classified.count()
+        _pool(store, new.drop(EMAIL, ADDRESS), messages)
         store.merge(LATEST, emailed)
         addressed = new.where(F.col(ADDRESS).isNotNull()).select(ADDRESS, EMAIL, F.lit(1).cast("bigint").alias("holders"), at.alias("since"))
         store.merge(ADDRESSES, addressed)
@@ -258,9 +273,9 @@ def stream_score_feed(stream: DataFrame, model_path: str, out_dir: str, checkpoi
         # Until this batch an address that it makes shared had one holder.
         shared = store.read(ADDRESSES, near=addressed).where("holders > 1").join(addressed.select(ADDRESS), ADDRESS, "left_semi")
         touched = emailed.select(EMAIL).unionByName(shared.where(F.col(EMAIL).isNotNull()).select(EMAIL)).distinct()
-        touched = touched.persist(StorageLevel.MEMORY_AND_DISK)
+        touched = _persist(touched, messages)
         try:
-            latest = store.read(LATEST, near=touched).join(touched, EMAIL, "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
+            latest = _persist(store.read(LATEST, near=touched).join(touched, EMAIL, "left_semi"), messages)
             holders = store.read(ADDRESSES, near=latest.where(F.col(ADDRESS).isNotNull())).select(ADDRESS, "holders")
             matrix = (
                 latest.join(holders, ADDRESS, "left")

@@ -48,6 +48,15 @@ def test_ingested_stream_equals_batch(spark, small_dir, new_stream):
     assert rows_of(streamed) == rows_of(feed.ingest(tables.record_feed(spark, small_dir))[0])
 
 
+def test_a_small_batch_is_kept_in_few_partitions(spark, small_dir):
+    landing, base = fresh_shared_path(spark, "test-landing"), fresh_shared_path(spark, "test-stream")
+    tables.record_feed(spark, small_dir).write.parquet(landing)
+    partitions = []
+    handle = feed_jobs._ingesting(lambda store, rows, classified: partitions.append(classified.rdd.getNumPartitions()))
+    feed_jobs._run(feed_jobs.feed_stream(spark, landing), f"{base}/out", f"{base}/checkpoint", feed_jobs.ARRIVED, handle)
+    assert partitions == [1]
+
+
 @pytest.mark.parametrize("new_stream", [False, True])
 def test_streamed_scores_equal_batch(spark, small_dir, new_stream):
     matrix = features.feature_matrix(tables.account_records(spark, small_dir)).where("fraudulent IS NOT NULL")
