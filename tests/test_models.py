@@ -119,6 +119,22 @@ def test_forests_remember_the_nodes_that_rows_have_reached(spark):
     assert forest.classifier().getCacheNodeIds()
 
 
+def test_learning_curve_fits_on_several_partitions(spark, small_dir, few_trees, monkeypatch):
+    partitions, plain = [], training._plain_forest
+
+    class Watched:
+        def __init__(self, *settings):
+            self.pipeline = plain(*settings)
+
+        def fit(self, rows):
+            partitions.append(rows.rdd.getNumPartitions())
+            return self.pipeline.fit(rows)
+
+    monkeypatch.setattr(training, "_plain_forest", Watched)
+    training.learning_curve(tables.account_records(spark, small_dir), fractions=[1.0])
+    assert partitions == [8, 8, 8]
+
+
 def test_scoring_run_shows_every_email_before_and_after(spark, small_dir):
     records = tables.account_records(spark, small_dir)
     root, out = fresh_shared_path(spark, "test-run"), fresh_shared_path(spark, "test-scores")
