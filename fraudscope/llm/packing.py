@@ -33,7 +33,7 @@ BINS_PER_TASK = 20_000
 #: Partitions that meet in one of the next round.
 FAN_IN = 4
 #: Characters of runs without spaces whose ids a Python worker remembers between batches.
-REMEMBERED_CHARACTERS = 5_000_000
+REMEMBERED_CHARACTERS = 12_000_000
 #: Bytes of text tokenised together.
 BATCH_BYTES = 2**23
 
@@ -42,9 +42,10 @@ class WordTokenizer:
     """Ids of whole texts from a BPE tokenizer file whose tokens never cross white space.
 
     Gives the ids of the library ``tokenizers`` without special tokens, for files that
-    compose characters, put them in lower case, and mark the ends of words.  Each distinct
-    run without spaces is tokenised once and remembered as its ids' bytes, so that a text's
-    ids are looked up and joined.
+    compose characters, put them in lower case, keep letters together, and mark the ends of
+    words.  Each distinct run without spaces is tokenised once and remembered as its ids'
+    bytes, so that a text's ids are looked up and joined.  So are the words that runs consist
+    of, as many runs differ only by capitals and punctuation.
     """
 
     def __init__(self, path: str) -> None:
@@ -58,24 +59,32 @@ class WordTokenizer:
         self.inner = np.array([vocabulary[symbol] for symbol in symbols])
         self.last = np.array([vocabulary[symbol + suffix] for symbol in symbols])
         self.runs: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}
         self.remembered = 0
 
     def learn(self, runs: list[str]) -> None:
         """Remembers the ids of runs without spaces."""
         self.remembered += sum(map(len, runs))
-        cut = [self.cut(run.lower() if run.isascii() else normal(run)) for run in runs]
-        new = list(set().union(*cut))
+        # Plain letters are one word; the pattern is only needed for the rest.
+        whole = [run for run in runs if run.isascii() and run.isalpha()]
+        mixed = [run for run in runs if not (run.isascii() and run.isalpha())]
+        lowered = list(map(str.lower, whole))
+        cut = [self.cut(run.lower() if run.isascii() else normal(run)) for run in mixed]
+        new = list(set(lowered).union(*cut) - self.words.keys())
         encoded = [word.encode() for word in new]
         values, lengths = np.frombuffer(b"".join(encoded), np.uint8), np.array([len(word) for word in encoded], int)
         ids, ends = self.inner[values], np.cumsum(lengths) - 1
         ids[ends] = self.last[values[ends]]
-        known = {word: own.tobytes() for word, own in zip(new, self.merger.replay(ids, lengths))}.__getitem__
-        self.runs.update((run, known(words[0]) if len(words) == 1 else b"".join(map(known, words))) for run, words in zip(runs, cut))
+        self.words.update((word, own.tobytes()) for word, own in zip(new, self.merger.replay(ids, lengths)))
+        known = self.words.__getitem__
+        self.runs.update(zip(whole, map(known, lowered)))
+        self.runs.update((run, known(words[0]) if len(words) == 1 else b"".join(map(known, words))) for run, words in zip(mixed, cut))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as 32-bit numbers, in the machine's byte order."""
         if self.remembered > REMEMBERED_CHARACTERS:
             self.runs.clear()
+            self.words.clear()
             self.remembered = 0
         met: set[str] = set()
         for text in texts:

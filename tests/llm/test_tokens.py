@@ -49,6 +49,15 @@ def test_word_tokenizer_gives_the_ids_of_its_library():
     assert [ids_of(own) for own in WordTokenizer(path).encode(texts)] == [e.ids for e in expected]
 
 
+def test_word_tokenizer_merges_each_word_once(monkeypatch):
+    tokenizer = WordTokenizer(os.path.join(FOLDER, "word_bpe_49k.json"))
+    replay, merged = tokenizer.merger.replay, []
+    monkeypatch.setattr(tokenizer.merger, "replay", lambda ids, lengths: merged.append(len(lengths)) or replay(ids, lengths))
+    first = tokenizer.encode(["river stone!"])
+    assert tokenizer.encode(["River STONE!", "(river)"])[0] == first[0]
+    assert merged == [3, 2]
+
+
 def test_documents_decode_to_their_texts(spark):
     path = os.path.join(FOLDER, "byte_bpe_50k.tiktoken")
     texts = [*ODD, None, ODD[3]]
