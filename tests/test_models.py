@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import hashlib
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fraudscope.model import forest, prepare
+from fraudscope.model import forest, growth, prepare
 from fraudscope.operators import features, profile
 from fraudscope.plans import catalog, scoring, training, verdict_store
 from fraudscope.schema import FEATURES
@@ -168,3 +169,31 @@ def test_key_at_a_rank_is_the_sorted_one(spark, monkeypatch):
     often = sorted(keys).index(keys[-1])
     for rank in (0, 83, often, often + 19, len(keys) - 1):
         assert prepare.key_at(rows, rank) == sorted(keys)[rank]
+
+
+def grown_on(spark, rows, **settings):
+    columns = "account_id long, fraudulent int, a double, b double"
+    return forest.fit(spark.createDataFrame(rows, columns), forest.classifier(**settings).setFeatureSubsetStrategy("2"), ["a", "b"])
+
+
+def test_a_forest_finds_a_rule_of_two_features(spark):
+    rows = [(i, int(i % 10 > 4 and i % 7 > 2), float(i % 10), float(i % 7)) for i in range(700)]
+    model = grown_on(spark, rows, n_trees=7, max_depth=3)
+    frame = spark.createDataFrame(rows, "account_id long, fraudulent int, a double, b double")
+    assert {(r.prediction, r.probability) for r in forest.predict(model, frame.where("fraudulent = 1")).collect()} == {(1, 1.0)}
+    assert {(r.prediction, r.probability) for r in forest.predict(model, frame.where("fraudulent = 0")).collect()} == {(0, 0.0)}
+    assert forest.forest_of(model).getNumTrees == 7 and forest.forest_of(model).featureImportances.toArray().min() > 0
+    assert forest.forest_of(grown_on(spark, rows, n_trees=7, max_depth=3)).toDebugString.split("\n")[1:] == forest.forest_of(model).toDebugString.split("\n")[1:]
+
+
+def test_counts_give_the_split_with_the_purest_children():
+    # One node, two candidate features of three bins; the second feature parts the labels.
+    counts = np.array([[[[2, 2], [1, 1], [1, 1]], [[4, 0], [0, 3], [0, 1]]]])
+    (split,) = growth.best_splits(counts, np.array([[5, 8]]))
+    assert (split["feature"], split["cut"], *split["labels"], *split["left"]) == (8, 0, 4, 4, 4, 0)
+    assert split["gain"] == pytest.approx(0.5)
+
+
+def test_frequent_values_leave_bins_to_the_others():
+    cuts = growth.cuts_between(np.array([0.0] * 900 + [float(i) for i in range(1, 101)]), 11)
+    assert list(cuts) == [0.5 + 10 * i for i in range(10)]
