@@ -105,6 +105,23 @@ def test_model_choice_and_thresholds(spark, small_dir, few_trees):
     assert all(a.tp >= b.tp and a.fp >= b.fp for a, b in zip(report, report[1:]))
 
 
+def test_candidates_share_the_features_and_the_scaling_of_a_fold(spark, small_dir, monkeypatch):
+    done = []
+
+    def watch(module, name):
+        real = getattr(module, name)
+        monkeypatch.setattr(module, name, lambda *args: done.append(name) or real(*args))
+
+    watch(forest, "scaling_stats")
+    watch(features, "feature_matrix")
+    some = {c: model for c, model in training.candidates().items() if c[0] == "logistic_regression"}
+    monkeypatch.setattr(training, "candidates", lambda: some)
+    chosen = training.select_model(tables.account_records(spark, small_dir), fresh_shared_path(spark, "test-models")).collect()
+    assert len(chosen) == 2 and sum(r.chosen for r in chosen) == 1
+    # Once for each of three folds and once for the model that is saved.
+    assert (done.count("scaling_stats"), done.count("feature_matrix")) == (4, 1)
+
+
 def test_learning_curve_sizes(spark, small_dir, few_trees):
     curve = sorted(catalog.learning_curve(spark, small_dir).collect())
     assert len(curve) == 5 and [r.train_size for r in curve] == sorted(r.train_size for r in curve)
